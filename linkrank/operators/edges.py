@@ -125,13 +125,27 @@ class EdgeIngest:
     quarantine: DataFrame
     report: DataFrame
     cell_status: DataFrame
+    persisted: tuple = ()
 
+    def release(self) -> None:
+        for df in self.persisted:
+            df.unpersist()
 
-def ingest_edge_lines(lines: DataFrame, nodes: DataFrame) -> EdgeIngest:
-    """Classify, dedupe and validate raw lines against each graph's node set."""
+
+def ingest_edge_lines(lines: DataFrame, nodes: DataFrame, persist=None) -> EdgeIngest:
+    """Classify, dedupe and validate raw lines against each graph's node set.
+
+    With ``persist`` (a storage level) the classified lines and the per-cell status are
+    kept between the outputs, so each line is parsed once when all three are written;
+    call :meth:`EdgeIngest.release` afterwards.
+    """
     classified = classify_lines(read_edge_lines(lines))
+    if persist is not None:
+        classified = classified.persist(persist)
     parsed = classified.where(F.col("outcome") == PARSED)
     status = mark_known_endpoints(_cell_summary(parsed), node_set(nodes))
+    if persist is not None:
+        status = status.persist(persist)
 
     edges = status.where("known").select(*EDGE_COLUMNS)
 
@@ -174,7 +188,8 @@ def ingest_edge_lines(lines: DataFrame, nodes: DataFrame) -> EdgeIngest:
         )
         .withColumn("overwritten", F.col("parsed") - F.col("cells"))
     )
-    return EdgeIngest(edges=edges, quarantine=quarantine, report=report, cell_status=status)
+    kept = (classified, status) if persist is not None else ()
+    return EdgeIngest(edges=edges, quarantine=quarantine, report=report, cell_status=status, persisted=kept)
 
 
 def load_edge_table(lines: DataFrame, nodes: DataFrame) -> DataFrame:

@@ -46,7 +46,7 @@ MAX_ITER = 100
 TOL = 1e-6
 CHECK_EVERY = 3
 
-STATE_COLUMNS = ["graph_id", "id", "dangling", "rank"]
+STATE_COLUMNS = ["graph_id", "id", "dangling", "rank", "alpha"]
 PARAM_COLUMNS = ["graph_id", "n", "alpha", "max_iter", "tol", "check_every"]
 
 
@@ -148,20 +148,18 @@ def prepare_graph(edges: DataFrame, nodes_set: DataFrame, persist: bool = True)
 
 
 STEP_SQL = """
-WITH s AS (SELECT graph_id, id, dangling, rank FROM {state}),
-mass AS (
-  SELECT graph_id, sum(CASE WHEN dangling THEN rank ELSE 0D END) AS dangling_mass
-  FROM s GROUP BY graph_id),
+WITH s AS (SELECT graph_id, id, dangling, rank, alpha FROM {state}),
 scalars AS (
-  SELECT g.graph_id, g.alpha, (g.alpha * m.dangling_mass + 1 - g.alpha) / g.n AS teleport
-  FROM {params} g JOIN mass m ON g.graph_id = m.graph_id),
+  SELECT graph_id, max(alpha) AS alpha,
+         (max(alpha) * sum(CASE WHEN dangling THEN rank ELSE 0D END) + 1 - max(alpha)) / count(1) AS teleport
+  FROM s GROUP BY graph_id),
 received AS (
   SELECT /*+ MERGE(s) */ p.graph_id, p.dst AS id, sum(p.weight * s.rank) AS recv
   FROM {matrix} p JOIN s ON p.graph_id = s.graph_id AND p.src = s.id
   GROUP BY p.graph_id, p.dst)
 SELECT {hint} s.graph_id, s.id, s.dangling,
        c.alpha * coalesce(r.recv, 0D) + c.teleport AS rank,
-       s.rank AS prev
+       s.alpha, s.rank AS prev
 FROM s
 LEFT JOIN received r ON s.graph_id = r.graph_id AND s.id = r.id
 JOIN scalars c ON s.graph_id = c.graph_id
@@ -216,19 +214,19 @@ def _teleport(info: DataFrame) -> DataFrame:
 def start_state(
     prepared: PreparedGraphs, graphs: DataFrame, start: DataFrame | None = None
 ) -> DataFrame:
-    """State rows ``graph_id, id, dangling, rank`` for the graphs in ``graphs``.
+    """State rows ``graph_id, id, dangling, rank, alpha`` for the graphs in ``graphs``.
 
     Without ``start`` every node starts at ``1 / N``.  With ``start`` (``graph_id, id,
     value``) a node takes its stored value, and 0 when absent or null; the vector is not
     renormalised and ids outside the node set are ignored.
     """
-    base = prepared.nodes.join(graphs.select("graph_id", "n"), "graph_id")
+    base = prepared.nodes.join(graphs.select("graph_id", "n", "alpha"), "graph_id")
     if start is None:
         rank = F.lit(1.0) / F.col("n")
-        return base.select("graph_id", "id", "dangling", rank.alias("rank"))
+        return base.select("graph_id", "id", "dangling", rank.alias("rank"), "alpha")
     sv = start.select("graph_id", "id", F.col("value").alias("_start"))
     return base.join(sv, ["graph_id", "id"], "left").select(
-        "graph_id", "id", "dangling", F.coalesce(F.col("_start"), F.lit(0.0)).alias("rank")
+        "graph_id", "id", "dangling", F.coalesce(F.col("_start"), F.lit(0.0)).alias("rank"), "alpha"
     )
 
 
@@ -335,7 +333,14 @@ def _save(spark: SparkSession, save_dir: str, prog: _Progress) -> None:
     base = f"{save_dir}/step={k}"
     active = prog.state.select(*STATE_COLUMNS, F.lit(None).cast("int").alias("iterations"))
     done = [
-        f.select("graph_id", "id", F.lit(None).cast("boolean").alias("dangling"), "rank", "iterations")
+        f.select(
+            "graph_id",
+            "id",
+            F.lit(None).cast("boolean").alias("dangling"),
+            "rank",
+            F.lit(None).cast("double").alias("alpha"),
+            "iterations",
+        )
         for f in prog.finished
     ]
     _union_all(done, active).write.mode("overwrite").parquet(f"{base}/state")

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,10 +52,13 @@ def read_edge_table(spark: SparkSession, path: str) -> DataFrame:
 def run_edge_ingest(lines: DataFrame, nodes: DataFrame, out_dir: str) -> IngestTables:
     """Run the ingest and write its three outputs; returns readers of the written tables."""
     spark = lines.sparkSession
-    result = ingest_edge_lines(lines, nodes)
-    write_edge_table(result.edges.select(*EDGE_COLUMNS), f"{out_dir}/edges")
-    result.quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    result.report.write.mode("overwrite").parquet(f"{out_dir}/report")
+    result = ingest_edge_lines(lines, nodes, persist=StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_edge_table(result.edges.select(*EDGE_COLUMNS), f"{out_dir}/edges")
+        result.quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+        result.report.write.mode("overwrite").parquet(f"{out_dir}/report")
+    finally:
+        result.release()
     return IngestTables(
         edges=read_edge_table(spark, f"{out_dir}/edges"),
         quarantine=spark.read.parquet(f"{out_dir}/quarantine"),
