@@ -31,13 +31,18 @@ from ..sources.tables import SCHEMAS, table_path
 CELL_KEY = ["graph_id", "src", "dst"]
 
 
-def stream_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A file stream over table ``name`` under ``root`` (single file or folder form)."""
+def stream_table(spark: SparkSession, root: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """A file stream over table ``name`` under ``root`` (single file or folder form).
+
+    ``files_per_batch`` caps the files taken per micro-batch (all available when None).
+    """
     path = table_path(root, name)
     schema = SCHEMAS[name]
     files = spark.read.schema(schema).parquet(path).inputFiles()
     single = len(files) == 1 and files[0].rstrip("/").endswith(path.rstrip("/").split("/")[-1])
     reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", int(files_per_batch))
     if single:
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
     return reader.parquet(path)
@@ -97,7 +102,7 @@ def _run_stream(stream: DataFrame, handle: Callable[[DataFrame, int], None], che
 
 
 def stream_edge_lines(
-    spark: SparkSession, tables_root: str, nodes_set: DataFrame, out_dir: str
+    spark: SparkSession, tables_root: str, nodes_set: DataFrame, out_dir: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Ingest edge-list lines as a stream; the final table equals the batch ingest.
 
@@ -124,7 +129,7 @@ def stream_edge_lines(
         )
         table.merge(known.withColumn("deleted", F.lit(False)), batch_id)
 
-    _run_stream(stream_table(spark, tables_root, "edge_lines"), handle, f"{out_dir}/_stream")
+    _run_stream(stream_table(spark, tables_root, "edge_lines", files_per_batch), handle, f"{out_dir}/_stream")
     return table.live_edges()
 
 
@@ -166,6 +171,7 @@ def stream_cell_updates(
     nodes_set: DataFrame,
     out_dir: str,
     on_batch: Callable[[DataFrame, int, VersionedCells], None] | None = None,
+    files_per_batch: int | None = None,
 ) -> VersionedCells:
     """Apply the update feed as a stream on top of ``edges``; returns the cell table.
 
@@ -183,5 +189,5 @@ def stream_cell_updates(
         if on_batch is not None:
             on_batch(winners, batch_id, table)
 
-    _run_stream(stream_table(spark, tables_root, "cell_updates"), handle, f"{out_dir}/_stream")
+    _run_stream(stream_table(spark, tables_root, "cell_updates", files_per_batch), handle, f"{out_dir}/_stream")
     return table

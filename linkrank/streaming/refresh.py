@@ -31,6 +31,7 @@ def stream_rank_refresh(
     nodes_set: DataFrame,
     out_dir: str,
     tol: float = 1e-7,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Run the refresh stream to the end of the feed; returns the latest ranks."""
     ranks_dir = f"{out_dir}/ranks"
@@ -55,7 +56,9 @@ def stream_rank_refresh(
             f"{ranks_dir}/_commits/v={batch_id}"
         )
 
-    stream_cell_updates(spark, tables_root, edges, nodes_set, f"{out_dir}/cells", on_batch=on_batch)
+    stream_cell_updates(
+        spark, tables_root, edges, nodes_set, f"{out_dir}/cells", on_batch=on_batch, files_per_batch=files_per_batch
+    )
     latest = _latest_ranks(spark, ranks_dir)
     if latest is None:
         return nodes_set.limit(0).select("graph_id", "id", F.lit(0.0).alias("rank"))
