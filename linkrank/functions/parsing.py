@@ -48,29 +48,39 @@ def _field(fields: Column, i: int) -> Column:
     return F.btrim(F.get(fields, i), F.lit(" \t"))
 
 
-def parse_line(value: Column) -> Column:
-    """Struct ``(outcome, src, dst, weight)`` for one raw line.
+def line_tests(value: Column) -> Column:
+    """Struct of the raw tests on one line, each pattern matched exactly once.
 
-    ``src``, ``dst`` and ``weight`` are null unless ``outcome`` is ``parsed``.
+    Fields: ``comment``, ``blank``, ``nf`` (field count), ``src`` and ``dst`` (ids when
+    their text is a base-10 64-bit integer), ``weight`` (when the text is a decimal
+    number) and ``non_finite_text`` (NaN or an infinity).
     """
     fields = F.split(value, ",", -1)
     f_src, f_dst, f_weight = _field(fields, 0), _field(fields, 1), _field(fields, 2)
-    src = F.when(f_src.rlike(ID_PATTERN), f_src.try_cast("bigint"))
-    dst = F.when(f_dst.rlike(ID_PATTERN), f_dst.try_cast("bigint"))
-    weight = F.when(f_weight.rlike(DECIMAL_PATTERN), f_weight.try_cast("double"))
-    ids_ok = (F.size(fields) >= 3) & src.isNotNull() & dst.isNotNull()
-    weight_ok = weight.isNotNull() & ~F.isnan(weight) & (F.abs(weight) != F.lit(float("inf")))
-    outcome = (
-        F.when(is_comment(value), F.lit(COMMENT))
-        .when(is_blank(value), F.lit(BLANK))
+    return F.struct(
+        is_comment(value).alias("comment"),
+        is_blank(value).alias("blank"),
+        F.size(fields).alias("nf"),
+        F.when(f_src.rlike(ID_PATTERN), f_src.try_cast("bigint")).alias("src"),
+        F.when(f_dst.rlike(ID_PATTERN), f_dst.try_cast("bigint")).alias("dst"),
+        F.when(f_weight.rlike(DECIMAL_PATTERN), f_weight.try_cast("double")).alias("weight"),
+        f_weight.rlike(NON_FINITE_PATTERN).alias("non_finite_text"),
+    )
+
+
+def outcome_of(prefix: str = "") -> Column:
+    """Outcome from the columns produced by :func:`line_tests` (optionally prefixed)."""
+
+    def c(name: str) -> Column:
+        return F.col(f"{prefix}{name}")
+
+    ids_ok = (c("nf") >= 3) & c("src").isNotNull() & c("dst").isNotNull()
+    w = c("weight")
+    weight_ok = w.isNotNull() & ~F.isnan(w) & (F.abs(w) != F.lit(float("inf")))
+    return (
+        F.when(c("comment"), F.lit(COMMENT))
+        .when(c("blank"), F.lit(BLANK))
         .when(ids_ok & weight_ok, F.lit(PARSED))
-        .when(ids_ok & f_weight.rlike(NON_FINITE_PATTERN), F.lit(NON_FINITE))
+        .when(ids_ok & c("non_finite_text"), F.lit(NON_FINITE))
         .otherwise(F.lit(MALFORMED))
     )
-    parsed = outcome == F.lit(PARSED)
-    return F.struct(
-        outcome.alias("outcome"),
-        F.when(parsed, src).alias("src"),
-        F.when(parsed, dst).alias("dst"),
-        F.when(parsed, weight).alias("weight"),
-    )

@@ -27,7 +27,8 @@ from ..functions.parsing import (
     PARSED,
     UNKNOWN_ENDPOINT,
     is_comment,
-    parse_line,
+    line_tests,
+    outcome_of,
 )
 
 LINE_COLUMNS = ["graph_id", "file_path", "line_no", "value"]
@@ -50,13 +51,21 @@ def drop_comment_lines(lines: DataFrame) -> DataFrame:
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Add ``outcome, src, dst, weight`` to each line (see :mod:`linkrank.functions.parsing`)."""
-    return lines.withColumn("_p", parse_line(F.col("value"))).select(
+    """Add ``outcome, src, dst, weight`` to each line (see :mod:`linkrank.functions.parsing`).
+
+    The per-line tests are produced by a generator (``inline``), which the optimizer does
+    not inline into later expressions or pushed-down filters, so every pattern is matched
+    once per line however many columns and filters use the result.
+    """
+    tested = lines.select(*lines.columns, F.inline(F.array(line_tests(F.col("value")))))
+    outcome = outcome_of()
+    parsed = outcome == F.lit(PARSED)
+    return tested.select(
         *lines.columns,
-        F.col("_p.outcome").alias("outcome"),
-        F.col("_p.src").alias("src"),
-        F.col("_p.dst").alias("dst"),
-        F.col("_p.weight").alias("weight"),
+        outcome.alias("outcome"),
+        F.when(parsed, F.col("src")).alias("src"),
+        F.when(parsed, F.col("dst")).alias("dst"),
+        F.when(parsed, F.col("weight")).alias("weight"),
     )
 
 
