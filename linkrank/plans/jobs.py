@@ -376,6 +376,7 @@ def pagerank_from_text(spark, tables_dir):
         ns = _nodes_set(spark, tables_dir)
         run = R.run_pagerank(_edges(spark, tables_dir), ns, valid_rank_params(t.graphs))
         out = new_run_dir(spark, "ranks")
+        _validate(t.graphs).where(~F.col("valid")).write.mode("overwrite").parquet(f"{out}/rejected_graphs")
         run.ranks.write.mode("overwrite").partitionBy("graph_id").parquet(f"{out}/ranks")
         run.trace.write.mode("overwrite").parquet(f"{out}/trace")
         return spark.read.parquet(f"{out}/ranks").select(F.col("graph_id").cast("bigint"), "id", "rank")
