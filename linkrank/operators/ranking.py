@@ -404,7 +404,7 @@ def run_pagerank(
 def _stop_rules(params: DataFrame) -> list[tuple[int, int, bool]]:
     """Distinct ``(check_every, max_iter, has_tol)`` among running graphs.
 
-    The driver uses these parameter values only to know on which steps some graph may
+    The Spark driver uses these parameter values only to know on which steps some graph may
     stop; their number is bounded by the distinct parameter settings, not by the data.
     """
     rows = params.select("check_every", "max_iter", F.col("tol").isNotNull().alias("t")).distinct()

@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns the same rows as DuckDB on that SQL."""
+"""Every job that has DuckDB SQL beside it returns the same rows as DuckDB on that SQL."""
 
 import os
 
