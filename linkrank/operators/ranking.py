@@ -116,6 +116,8 @@ class PreparedGraphs:
     matrix: DataFrame
     nodes: DataFrame
     sizes: DataFrame
+    hot: DataFrame
+    salts: int = 1
 
     def release(self) -> None:
         if self.matrix.storageLevel.useMemory or self.matrix.storageLevel.useDisk:
@@ -126,25 +128,41 @@ def prepare_graph(edges: DataFrame, nodes_set: DataFrame, persist: bool = True)
     """Build ``P`` once plus per-node dangling flags.
 
     With ``persist`` (for iterative use) ``P`` is written to the shared checkpoint folder
-    and cached hash-partitioned by ``(graph_id, src)``: the written copy bounds
+    and cached hash-partitioned by ``(graph_id, src, salt)``: the written copy bounds
     recomputation if a cached block is lost, and the cache keeps the partitioning that
     every step's join relies on, so ``P`` is never reshuffled inside the loop.
+
+    Hot sources, those with more than ``cells / (4 * partitions)`` cells, have their
+    cells spread over ``salt = hash(dst) mod partitions``; all other cells have salt 0.
+    There are at most ``4 * partitions`` hot sources, so their list is broadcast, and each
+    step replicates only their state rows once per salt.
     """
     spark = edges.sparkSession
     nparts = shuffle_partitions(spark)
-    out = row_l1_sums(edges).where(F.col("out_weight") > 0).select("graph_id", "src", "out_weight")
+    sums = row_l1_sums(edges)
+    out = sums.where(F.col("out_weight") > 0).select("graph_id", "src", "out_weight", "cells")
     p = edges.join(out, ["graph_id", "src"]).select(
-        "graph_id", "src", "dst", (F.col("weight") / F.col("out_weight")).alias("weight")
+        "graph_id", "src", "dst", (F.col("weight") / F.col("out_weight")).alias("weight"), "cells"
     )
-    if persist:
-        p = ScratchTables(spark, "transition").put(p, "matrix")
-        p = (
-            p.repartition(nparts, "graph_id", "src")
-            .sortWithinPartitions("graph_id", "src")
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        )
     sizes = nodes_set.groupBy("graph_id").agg(F.count(F.lit(1)).alias("n"))
-    return PreparedGraphs(matrix=p, nodes=node_out_weights(edges, nodes_set), sizes=sizes)
+    nodes = node_out_weights(edges, nodes_set)
+    empty_hot = out.limit(0).select("graph_id", "src")
+    if not persist:
+        matrix = p.select("graph_id", "src", "dst", "weight", F.lit(0).alias("salt"))
+        return PreparedGraphs(matrix=matrix, nodes=nodes, sizes=sizes, hot=empty_hot, salts=1)
+    scratch = ScratchTables(spark, "transition")
+    p = scratch.put(p, "weighted")
+    total = p.count()
+    threshold = max(1, total // (4 * nparts))
+    hot = scratch.put(p.where(F.col("cells") > threshold).select("graph_id", "src").distinct(), "hot")
+    salt = F.when(F.col("cells") > threshold, F.pmod(F.xxhash64("dst"), F.lit(nparts))).otherwise(F.lit(0))
+    matrix = (
+        p.select("graph_id", "src", "dst", "weight", salt.cast("int").alias("salt"))
+        .repartition(nparts, "graph_id", "src", "salt")
+        .sortWithinPartitions("graph_id", "src", "salt")
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    return PreparedGraphs(matrix=matrix, nodes=nodes, sizes=sizes, hot=hot, salts=nparts)
 
 
 STEP_SQL = """
@@ -153,9 +171,13 @@ scalars AS (
   SELECT graph_id, max(alpha) AS alpha,
          (max(alpha) * sum(CASE WHEN dangling THEN rank ELSE 0D END) + 1 - max(alpha)) / count(1) AS teleport
   FROM s GROUP BY graph_id),
+fanned AS (
+  SELECT /*+ BROADCAST(h) */ s.graph_id, s.id, s.rank,
+         explode(CASE WHEN h.src IS NULL THEN array(0) ELSE sequence(0, {salts} - 1) END) AS salt
+  FROM s LEFT JOIN {hot} h ON s.graph_id = h.graph_id AND s.id = h.src),
 received AS (
-  SELECT /*+ MERGE(s) */ p.graph_id, p.dst AS id, sum(p.weight * s.rank) AS recv
-  FROM {matrix} p JOIN s ON p.graph_id = s.graph_id AND p.src = s.id
+  SELECT /*+ MERGE(f) */ p.graph_id, p.dst AS id, sum(p.weight * f.rank) AS recv
+  FROM {matrix} p JOIN fanned f ON p.graph_id = f.graph_id AND p.src = f.id AND p.salt = f.salt
   GROUP BY p.graph_id, p.dst)
 SELECT {hint} s.graph_id, s.id, s.dangling,
        c.alpha * coalesce(r.recv, 0D) + c.teleport AS rank,
@@ -175,8 +197,19 @@ class _StepViews:
         self.matrix = f"linkrank_matrix_{tag}"
         self.state = f"linkrank_state_{tag}"
         self.params = f"linkrank_params_{tag}"
-
-    def set(self, matrix: DataFrame | None = None, state: DataFrame | None = None, params: DataFrame | None = None) -> None:
+        self.hot = f"linkrank_hot_{tag}"
+        self.salts = 1
+
+    def set(
+        self,
+        matrix: DataFrame | None = None,
+        state: DataFrame | None = None,
+        params: DataFrame | None = None,
+        prepared: PreparedGraphs | None = None,
+    ) -> None:
+        if prepared is not None:
+            prepared.hot.createOrReplaceTempView(self.hot)
+            self.salts = prepared.salts
         if matrix is not None:
             matrix.createOrReplaceTempView(self.matrix)
         if state is not None:
@@ -185,7 +218,7 @@ class _StepViews:
             params.createOrReplaceTempView(self.params)
 
     def drop(self) -> None:
-        for name in (self.matrix, self.state, self.params):
+        for name in (self.matrix, self.state, self.params, self.hot):
             self.spark.catalog.dropTempView(name)
 
 
@@ -199,7 +232,9 @@ def _advance(views: _StepViews, graph_count: int) -> DataFrame:
     when the number of graphs is within the bound.
     """
     hint = "/*+ BROADCAST(c) */" if graph_count <= MAX_BROADCAST_GRAPHS else ""
-    sql = STEP_SQL.format(state=views.state, params=views.params, matrix=views.matrix, hint=hint)
+    sql = STEP_SQL.format(
+        state=views.state, matrix=views.matrix, hot=views.hot, salts=views.salts, hint=hint
+    )
     return views.spark.sql(sql)
 
 
@@ -250,7 +285,7 @@ def pagerank_step(
     graphs = scratch.put(params.join(prepared.sizes, "graph_id").select(*PARAM_COLUMNS))
     state = scratch.put(start_state(prepared, graphs, ranks))
     views = _StepViews(spark)
-    views.set(matrix=prepared.matrix, state=state, params=graphs)
+    views.set(matrix=prepared.matrix, state=state, params=graphs, prepared=prepared)
     out = scratch.put(_advance(views, graphs.count()).select("graph_id", "id", "rank"))
     views.drop()
     return out
@@ -447,7 +482,7 @@ def _iterate(
     if prog.step > 0:
         matrix = _restrict(matrix, running, graph_count)
     views = _StepViews(spark)
-    views.set(matrix=matrix, params=running)
+    views.set(matrix=matrix, params=running, prepared=prepared)
     snapshots: list[DataFrame] = []
     step_stats: list[DataFrame] = list(prog.trace)
 

@@ -129,3 +129,33 @@ def test_relabelling_permutes_ranks(spark):
     ranks = {(r.graph_id, r.id): r.rank for r in R.run_pagerank(e1.unionByName(e2), n1.unionByName(n2), params).ranks.collect()}
     for i in range(n):
         assert ranks[(2, perm[i])] == pytest.approx(ranks[(1, i)], abs=1e-15)
+
+
+def test_hot_source_is_salted_and_ranks_unchanged(spark):
+    import numpy as np
+
+    n = 300
+    star = [(0, j, float(1 + j % 5)) for j in range(1, n)]
+    rest = [(j, (j * 7) % n, 1.0) for j in range(1, n, 3)]
+    es = star + rest
+    e, nodes = _graph(spark, 4, n, es)
+    prepared = R.prepare_graph(e, nodes)
+    try:
+        assert [r.src for r in prepared.hot.collect()] == [0]
+        salts = {r.salt for r in prepared.matrix.where("src = 0").select("salt").distinct().collect()}
+        assert len(salts) > 1
+    finally:
+        prepared.release()
+    params = R.rank_params(nodes, alpha=ALPHA, max_iter=30, tol=None)
+    got = {r.id: r.rank for r in R.run_pagerank(e, nodes, params).ranks.collect()}
+    p = np.zeros((n, n))
+    out = {}
+    for s, d, w in es:
+        out[s] = out.get(s, 0.0) + abs(w)
+    for s, d, w in es:
+        p[s, d] += w / out[s]
+    dangling = np.array([i not in out for i in range(n)])
+    r = np.full(n, 1.0 / n)
+    for _ in range(30):
+        r = ALPHA * (p.T @ r) + (ALPHA * r[dangling].sum() + 1 - ALPHA) / n
+    assert max(abs(got[i] - r[i]) for i in range(n)) < 1e-14
