@@ -118,6 +118,7 @@ class PreparedGraphs:
     sizes: DataFrame
     hot: DataFrame
     salts: int = 1
+    hot_count: int = 0
 
     def release(self) -> None:
         if self.matrix.storageLevel.useMemory or self.matrix.storageLevel.useDisk:
@@ -155,6 +156,7 @@ def prepare_graph(edges: DataFrame, nodes_set: DataFrame, persist: bool = True)
     total = p.count()
     threshold = max(1, total // (4 * nparts))
     hot = scratch.put(p.where(F.col("cells") > threshold).select("graph_id", "src").distinct(), "hot")
+    hot_count = hot.count()
     salt = F.when(F.col("cells") > threshold, F.pmod(F.xxhash64("dst"), F.lit(nparts))).otherwise(F.lit(0))
     matrix = (
         p.select("graph_id", "src", "dst", "weight", salt.cast("int").alias("salt"))
@@ -162,7 +164,9 @@ def prepare_graph(edges: DataFrame, nodes_set: DataFrame, persist: bool = True)
         .sortWithinPartitions("graph_id", "src", "salt")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    return PreparedGraphs(matrix=matrix, nodes=nodes, sizes=sizes, hot=hot, salts=nparts)
+    return PreparedGraphs(
+        matrix=matrix, nodes=nodes, sizes=sizes, hot=hot, salts=nparts, hot_count=hot_count
+    )
 
 
 STEP_SQL = """
@@ -171,10 +175,7 @@ scalars AS (
   SELECT graph_id, max(alpha) AS alpha,
          (max(alpha) * sum(CASE WHEN dangling THEN rank ELSE 0D END) + 1 - max(alpha)) / count(1) AS teleport
   FROM s GROUP BY graph_id),
-fanned AS (
-  SELECT /*+ BROADCAST(h) */ s.graph_id, s.id, s.rank,
-         explode(CASE WHEN h.src IS NULL THEN array(0) ELSE sequence(0, {salts} - 1) END) AS salt
-  FROM s LEFT JOIN {hot} h ON s.graph_id = h.graph_id AND s.id = h.src),
+{fanned},
 received AS (
   SELECT /*+ MERGE(f) */ p.graph_id, p.dst AS id, sum(p.weight * f.rank) AS recv
   FROM {matrix} p JOIN fanned f ON p.graph_id = f.graph_id AND p.src = f.id AND p.salt = f.salt
@@ -188,6 +189,14 @@ JOIN scalars c ON s.graph_id = c.graph_id
 """
 
 
+FAN_OUT_SQL = """fanned AS (
+  SELECT /*+ BROADCAST(h) */ s.graph_id, s.id, s.rank,
+         explode(CASE WHEN h.src IS NULL THEN array(0) ELSE sequence(0, {salts} - 1) END) AS salt
+  FROM s LEFT JOIN {hot} h ON s.graph_id = h.graph_id AND s.id = h.src)"""
+
+NO_FAN_OUT_SQL = "fanned AS (SELECT graph_id, id, rank, 0 AS salt FROM s)"
+
+
 class _StepViews:
     """Session temp views a step reads; names are unique to one run."""
 
@@ -199,6 +208,7 @@ class _StepViews:
         self.params = f"linkrank_params_{tag}"
         self.hot = f"linkrank_hot_{tag}"
         self.salts = 1
+        self.has_hot = False
 
     def set(
         self,
@@ -210,6 +220,7 @@ class _StepViews:
         if prepared is not None:
             prepared.hot.createOrReplaceTempView(self.hot)
             self.salts = prepared.salts
+            self.has_hot = prepared.hot_count > 0
         if matrix is not None:
             matrix.createOrReplaceTempView(self.matrix)
         if state is not None:
@@ -232,9 +243,8 @@ def _advance(views: _StepViews, graph_count: int) -> DataFrame:
     when the number of graphs is within the bound.
     """
     hint = "/*+ BROADCAST(c) */" if graph_count <= MAX_BROADCAST_GRAPHS else ""
-    sql = STEP_SQL.format(
-        state=views.state, matrix=views.matrix, hot=views.hot, salts=views.salts, hint=hint
-    )
+    fan = FAN_OUT_SQL.format(hot=views.hot, salts=views.salts) if views.has_hot else NO_FAN_OUT_SQL
+    sql = STEP_SQL.format(state=views.state, matrix=views.matrix, fanned=fan, hint=hint)
     return views.spark.sql(sql)
 
 
