@@ -13,7 +13,9 @@ A graph stops after the first step ``k`` with ``k % check_every == 0`` and
 
 Physical plan of one step (``_advance``):
 
-* ``P`` is cached hash-partitioned by ``(graph_id, src)``, so it is never reshuffled.
+* ``P`` is cached hash-partitioned by ``(graph_id, src)``, so it is never reshuffled, and
+  the step joins it by shuffled hash join (a hash table of the state side per partition),
+  so ``P`` is streamed without sorting.
 * The rank state is shuffled once by ``(graph_id, id)``; that exchange serves both the
   join with ``P`` and the final left join, which keeps every node (no node is lost
   for lack of in-edges).
@@ -158,12 +160,16 @@ def prepare_graph(edges: DataFrame, nodes_set: DataFrame, persist: bool = True)
     hot = scratch.put(p.where(F.col("cells") > threshold).select("graph_id", "src").distinct(), "hot")
     hot_count = hot.count()
     salt = F.when(F.col("cells") > threshold, F.pmod(F.xxhash64("dst"), F.lit(nparts))).otherwise(F.lit(0))
+    # Without hot sources the salt is always 0 and the partitioning stays (graph_id, src),
+    # matching the join keys the step then uses.
+    keys = ["graph_id", "src", "salt"] if hot_count else ["graph_id", "src"]
     matrix = (
         p.select("graph_id", "src", "dst", "weight", salt.cast("int").alias("salt"))
-        .repartition(nparts, "graph_id", "src", "salt")
-        .sortWithinPartitions("graph_id", "src", "salt")
+        .repartition(nparts, *keys)
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    # Materialise now: a cached plan reports its partitioning to later joins only once built.
+    matrix.count()
     return PreparedGraphs(
         matrix=matrix, nodes=nodes, sizes=sizes, hot=hot, salts=nparts, hot_count=hot_count
     )
@@ -177,8 +183,8 @@ scalars AS (
   FROM s GROUP BY graph_id),
 {fanned},
 received AS (
-  SELECT /*+ MERGE(f) */ p.graph_id, p.dst AS id, sum(p.weight * f.rank) AS recv
-  FROM {matrix} p JOIN fanned f ON p.graph_id = f.graph_id AND p.src = f.id AND p.salt = f.salt
+  SELECT /*+ SHUFFLE_HASH(f) */ p.graph_id, p.dst AS id, sum(p.weight * f.rank) AS recv
+  FROM {matrix} p JOIN fanned f ON p.graph_id = f.graph_id AND p.src = f.id{salt_key}
   GROUP BY p.graph_id, p.dst)
 SELECT {hint} s.graph_id, s.id, s.dangling,
        c.alpha * coalesce(r.recv, 0D) + c.teleport AS rank,
@@ -244,7 +250,8 @@ def _advance(views: _StepViews, graph_count: int) -> DataFrame:
     """
     hint = "/*+ BROADCAST(c) */" if graph_count <= MAX_BROADCAST_GRAPHS else ""
     fan = FAN_OUT_SQL.format(hot=views.hot, salts=views.salts) if views.has_hot else NO_FAN_OUT_SQL
-    sql = STEP_SQL.format(state=views.state, matrix=views.matrix, fanned=fan, hint=hint)
+    salt_key = " AND p.salt = f.salt" if views.has_hot else ""
+    sql = STEP_SQL.format(state=views.state, matrix=views.matrix, fanned=fan, salt_key=salt_key, hint=hint)
     return views.spark.sql(sql)
 
 
