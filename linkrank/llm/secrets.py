@@ -13,7 +13,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.llm.tables import keyed_documents, original_id
 from linkrank.llm.trigram_queries import ANYTHING, trigram_query
 
 
@@ -89,20 +88,22 @@ def _spans(text: Column, rule: Rule, place: int) -> Column:
 
 
 def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """Every document's ``doc_id``, ``text`` and ``spans``, the matches of all rules by start.
+    """``docs`` with ``spans``, the matches of all rules in ``text`` by start.
 
     A span has ``start`` and ``end`` (exclusive) in code points, ``place`` of the rule and
-    ``kind``.  A null text counts as empty and has no spans.  Repeated rows are each returned;
-    an empty table gives no rows.
+    ``kind``.  A column ``spans`` of ``docs`` is replaced.  A null text counts as empty and has
+    no spans.  Repeated rows are each returned; an empty table gives no rows.
     """
-    keyed = keyed_documents(docs).drop("twin")
-    kinds = candidate_rules(keyed, rules)
+    docs = docs.drop("spans")
+    number = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), number.alias("doc"), F.coalesce("text", F.lit("")).alias("text"))
+    kinds = candidate_rules(rows.select("doc", "text"), rules)
     none = F.array().cast("array<struct<start:int,place:int,end:int,kind:string>>")
-    text, found = F.col("text"), []
+    text, found = F.col("row.text"), []
     for place, rule in enumerate(rules):
         tried = F.lit(True) if trigram_query(rule.pattern) == ANYTHING else F.array_contains("kinds", rule.kind)
         found.append(F.when(tried & text.rlike(rule.pattern), _spans(text, rule, place)).otherwise(none))
-    return keyed.join(kinds, "doc", "left").select(original_id(F.col("doc")).alias("doc_id"), "text", F.array_sort(F.concat(*found)).alias("spans"))
+    return rows.select("doc", "row").join(kinds, "doc", "left").select("row.*", F.array_sort(F.concat(*found)).alias("spans"))
 
 
 def described(spans: Column) -> Column:

@@ -74,3 +74,19 @@ def shingles_of(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray
     new = np.ones(len(values), bool)
     new[1:] = (owner[1:] != owner[:-1]) | (values[1:] != values[:-1])
     return values[new], np.searchsorted(owner[new], np.arange(len(texts) + 1))
+
+
+def smallest_in_windows(values: np.ndarray, width: int) -> np.ndarray:
+    """Place of the smallest of each ``width`` consecutive values, the first of equal ones.
+
+    Values are compared by their upper 32 bits, so that equal windows choose alike wherever
+    they stand.
+    """
+    low = np.uint64(0xFFFFFFFF)
+    marked = values & ~low | np.arange(len(values), dtype=np.uint64)
+    span = 1
+    while 2 * span <= width:
+        marked, span = np.minimum(marked[:-span], marked[span:]), 2 * span
+    if span < width:
+        marked = np.minimum(marked[: max(0, len(marked) - width + span)], marked[width - span :])
+    return (marked & low).astype(np.int64)
