@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 # Bytes worked on at a time.  A longer text is worked on whole, by itself.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 
 SPACES = np.zeros(256, bool)
 SPACES[[0x20, *range(0x09, 0x0E)]] = True

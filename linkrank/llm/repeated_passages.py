@@ -9,192 +9,127 @@ their first occurrence over all documents decides which words go.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.llm.packed import text_slices
-from linkrank.llm.tables import keyed_documents, original_id
+from linkrank.llm.tables import original_id
+from linkrank.llm.window_repeats import MARK_ROWS, WINDOW_ROWS, as_table, covered, settle_between_shards, settle_shard, sharded_documents, sliced, split_copies
 from linkrank.llm.word_hashes import mixed, sequence_hashes, smallest_in_windows, words_of
+from linkrank.session import shuffle_partitions
 
+# Words of a phrase.
 PHRASE = 6
-# Bytes of text per shard of documents.
-SHARD_BYTES = 16_000_000
 # Words are written as one character each, out of the code points above the basic plane.
 FIRST_LETTER, LETTERS = 0x10000, 0x100000
+KEPT_ROWS = "doc long, n_words long, n_removed long, kept string"
 
 
-class WindowedText:
-    """Words of one text as letters, its phrases, and the phrase that stands for each window."""
+class WordWindows:
+    """All windows of ``size`` words within the texts of a slice, and the phrase each holds."""
 
-    def __init__(self, words: np.ndarray, window: int):
-        letters = (words >> np.uint64(44)).astype(np.uint32) % np.uint32(LETTERS) + np.uint32(FIRST_LETTER)
-        self.letters = letters.astype("<u4").tobytes().decode("utf-32-le")
-        self.windows = len(words) - window + 1
-        order = mixed(sequence_hashes(letters.astype(np.uint64), PHRASE))
-        self.chosen = smallest_in_windows(order, window - PHRASE + 1)
+    def __init__(self, texts: list[bytes], size: int):
+        self.words, self.bounds = words_of(texts)
+        counts = np.maximum(np.diff(self.bounds) - size + 1, 0)
+        self.text = np.repeat(np.arange(len(texts)), counts)
+        self.starts = np.arange(counts.sum()) + np.repeat(self.bounds[:-1] - np.cumsum(counts) + counts, counts)
+        self.letters = (self.words >> np.uint64(44)).astype("<u4") % np.uint32(LETTERS) + np.uint32(FIRST_LETTER)
+        order = sequence_hashes(self.letters.astype(np.uint64), PHRASE)
+        self.phrase = smallest_in_windows(order, size - PHRASE + 1)[self.starts] if len(self.starts) else self.starts
 
-    def phrases(self) -> Iterator[str]:
-        for place in np.unique(self.chosen).tolist():
-            yield self.letters[place : place + PHRASE]
+    def phrases(self) -> tuple[np.ndarray, np.ndarray]:
+        """The phrases held, as strings of one character per word, and the text of each."""
+        new = np.append(True, (np.diff(self.phrase) != 0) | (np.diff(self.text) != 0))[: len(self.phrase)]
+        places = self.phrase[new]
+        if not len(places):
+            return np.zeros(0, f"<U{PHRASE}"), places
+        windows = np.lib.stride_tricks.sliding_window_view(self.letters, PHRASE)[places]
+        return np.ascontiguousarray(windows).view(f"<U{PHRASE}").ravel(), self.text[new]
 
 
-def _texts(table: pa.Table | pa.RecordBatch, window: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Place in the table, and two independent hashes of the words, of each text."""
-    column = table.column("text")
-    chunks = column.chunks if isinstance(column, pa.ChunkedArray) else [column]
-    base = 0
-    for chunk in chunks:
-        for first, texts in text_slices(chunk):
-            words, bounds = words_of(texts)
-            others, _ = words_of(texts, seed=1)
-            for i in range(len(texts)):
-                yield base + first + i, words[bounds[i] : bounds[i + 1]], others[bounds[i] : bounds[i + 1]]
-        base += len(chunk)
+def _hashes(words: np.ndarray, starts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Two hashes of the ``size`` words at each start."""
+    return sequence_hashes(words, size)[starts], sequence_hashes(mixed(~words), size)[starts]
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, window: int = 20, shard_bytes: int = 4_000_000) -> DataFrame:
     """Words that each document keeps: ``doc_id, n_words, n_removed, kept``.
 
     A word is removed if a run of ``window`` words that covers it also starts earlier, in a
     document of smaller ``doc_id`` or before in the same one.  Runs are judged on the texts as
-    given.  ``kept`` joins the other words by single spaces.
+    given.  ``kept`` joins the other words by single spaces.  A task works on ``shard_bytes``
+    of text at a time.
 
     Null and empty texts have no words.  A missing ``doc_id`` comes after all others.  Rows
     that share a ``doc_id`` count as documents in the order of a hash of their texts, and a row
     that repeats another whole row gets the same result.  An empty table gives no rows.
     """
-    keyed = keyed_documents(docs)
-    size = keyed.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    sharded = keyed.withColumn("shard", F.pmod(F.xxhash64("doc", "twin"), F.lit(size // SHARD_BYTES + 1)))
-
-    def chosen_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            shards, found = batch.column("shard").to_pylist(), {}
-            for place, words, _ in _texts(batch, window):
-                if len(words) >= window:
-                    for phrase in WindowedText(words, window).phrases():
-                        found[phrase, shards[place]] = found.get((phrase, shards[place]), 0) + 1
-            if found:
-                yield pa.RecordBatch.from_arrays([pa.array([p for p, _ in found]), pa.array([s for _, s in found], pa.int64()), pa.array(list(found.values()), pa.int64())], ["phrase", "shard", "n"])
+    sharded = sharded_documents(docs, shard_bytes)
+    parts = shuffle_partitions(docs.sparkSession)
+
+    def chosen_phrases(documents: pa.Table) -> pa.Table:
+        new, _ = split_copies(documents)
+        found = [WordWindows(texts, window).phrases()[0] for _, texts in sliced(new.column("text"))]
+        phrases, counts = np.unique(np.concatenate(found) if found else np.zeros(0, f"<U{PHRASE}"), return_counts=True)
+        shard = documents.column("shard")[0].as_py()
+        return pa.table([pa.array(phrases.tolist(), pa.string()), np.full(len(phrases), shard), counts], names=["phrase", "shard", "n"])
 
     def located_windows(documents: pa.Table, phrases: pa.Table) -> pa.Table:
         automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
         for phrase in phrases.column("phrase").to_pylist():
             automaton.add_word(phrase)
-        columns: list[list[np.ndarray]] = [[np.zeros(0, np.int64)] for _ in range(5)]
-        if len(automaton):
-            automaton.make_automaton()
-            docs_, twins = documents.column("doc").to_numpy(), documents.column("twin").to_numpy()
-            for place, words, others in _texts(documents, window):
-                if len(words) < window:
-                    continue
-                text = WindowedText(words, window)
-                hit = np.zeros(len(words), bool)
-                hit[[end - PHRASE + 1 for end, _ in automaton.iter(text.letters)]] = True
-                starts = np.flatnonzero(hit[text.chosen])
-                one, other = _window_hashes(words, others, window)
-                _, first = np.unique(one[starts], return_index=True)
-                starts = starts[first]
-                for column, values in zip(columns, (one[starts], other[starts], np.full(len(starts), docs_[place]), np.full(len(starts), twins[place]), starts)):
-                    column.append(values)
-        one, other, doc, twin, start = (np.concatenate(c) for c in columns)
-        order = np.lexsort((start, twin, doc, other, one))
-        order = order[np.append(True, (np.diff(one[order]) != 0) | (np.diff(other[order]) != 0))[: len(order)]]
-        shard = np.full(len(order), documents.column("shard")[0].as_py() if documents.num_rows else 0)
-        return pa.table([one[order], other[order], doc[order], twin[order], start[order], shard], names=["one", "other", "doc", "twin", "start", "shard"])
-
-    def kept_words(documents: pa.Table, firsts: pa.Table) -> pa.Table:
-        known = np.stack([firsts.column(c).to_numpy() for c in ("one", "other", "doc", "twin", "start")]) if firsts.num_rows else np.zeros((5, 0), np.int64)
-        known = known[:, np.lexsort((known[1], known[0]))]
-        docs_, twins, texts = documents.column("doc").to_numpy(), documents.column("twin").to_numpy(), documents.column("text")
-        order = np.lexsort((twins, docs_))
-        counts, removed, kept = np.zeros(len(order), np.int64), np.zeros(len(order), np.int64), [""] * len(order)
-        spans = _repeats_in_shard(documents, order, known, window)
-        for place in range(len(order)):
-            pieces = (texts[place].as_py() or "").encode().split()
-            gone = spans.get(place)
-            counts[place] = len(pieces)
-            if gone is not None:
-                removed[place] = int(gone.sum())
-                pieces = [piece for piece, drop in zip(pieces, gone.tolist()) if not drop]
-            kept[place] = b" ".join(pieces).decode()
-        return pa.table([docs_, counts, removed, pa.array(kept, pa.string())], names=["doc", "n_words", "n_removed", "kept"])
+        automaton.make_automaton()
+        new, _ = split_copies(documents)
+        texts, found = new.column("text"), []
+        for base, held in sliced(texts) if len(automaton) else ():
+            windows = WordWindows(held, window)
+            hit = np.zeros(len(windows.words) + 1, bool)
+            hit[[end - PHRASE + 1 for end, _ in automaton.iter(windows.letters.tobytes().decode("utf-32-le"))]] = True
+            chosen = hit[windows.phrase]
+            starts, phrase, text = windows.starts[chosen], windows.phrase[chosen], windows.text[chosen]
+            if len(starts):
+                part = (mixed(sequence_hashes(windows.letters.astype(np.uint64), PHRASE)[phrase]) % np.uint64(parts)).astype(np.int64)
+                found.append((text + base, starts - windows.bounds[text], phrase, part, *_hashes(windows.words, starts, window)))
+        cut: dict[int, list[bytes]] = {}
+
+        def text_of(row: int, start: int, n: int) -> bytes:
+            if row not in cut:  # rows come in order, so one text is held at a time
+                cut.clear()
+                cut[row] = texts[row].as_py().encode().split()
+            return b" ".join(cut[row][start : start + n - 1 + window])
+
+        return settle_shard(new, parts, found, text_of)
+
+    def repeated_windows(rows: pa.Table) -> pa.Table:
+        def hashes(texts: list[bytes], n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            words, bounds = words_of(texts)
+            return _hashes(words, np.repeat(bounds[:-1] - np.cumsum(n) + n, n) + np.arange(n.sum()), window)
+
+        return settle_between_shards(rows, hashes)
+
+    def kept_words(documents: pa.Table, marks: pa.Table) -> pa.Table:
+        new, copies = split_copies(documents)
+        spans, rows = covered(marks, window), []
+        for doc, twin, text in zip(new.column("doc").to_pylist(), new.column("twin").to_pylist(), new.column("text")):
+            words, gone = text.as_py().encode().split(), spans.get((doc, twin), [])
+            bounds = [0, *(bound for span in gone for bound in span), len(words)]
+            kept = b" ".join(word for a, b in zip(bounds[::2], bounds[1::2]) for word in words[a:b])
+            rows.append((doc, len(words), sum(high - low for low, high in gone), kept.decode()))
+        for doc, text in zip(copies.column("doc").to_pylist(), copies.column("text")):
+            words = text.as_py().encode().split()
+            rows.append((doc, len(words), len(words), "") if len(words) >= window else (doc, len(words), 0, b" ".join(words).decode()))
+        return as_table(KEPT_ROWS, rows)
 
     phrases = (
-        sharded.mapInArrow(chosen_phrases, "phrase string, shard long, n long")
+        sharded.groupBy("shard").applyInArrow(chosen_phrases, "phrase string, shard long, n long")
         .groupBy("phrase")
         .agg(F.sum("n").alias("n"), F.collect_set("shard").alias("shards"))
         .filter("n > 1")
         .select("phrase", F.explode("shards").alias("shard"))
     )
-    windows = sharded.groupBy("shard").cogroup(phrases.groupBy("shard")).applyInArrow(located_windows, "one long, other long, doc long, twin long, start long, shard long")
-    firsts = (
-        windows.groupBy("one", "other")
-        .agg(F.min(F.struct("doc", "twin", "start")).alias("first"), F.collect_set("shard").alias("shards"))
-        .filter("size(shards) > 1")
-        .select("one", "other", "first.*", F.explode("shards").alias("shard"))
-    )
-    kept = sharded.groupBy("shard").cogroup(firsts.groupBy("shard")).applyInArrow(kept_words, "doc long, n_words long, n_removed long, kept string")
+    windows = sharded.groupBy("shard").cogroup(phrases.groupBy("shard")).applyInArrow(located_windows, WINDOW_ROWS)
+    marks = windows.groupBy("part").applyInArrow(repeated_windows, MARK_ROWS)
+    kept = sharded.groupBy("shard").cogroup(marks.groupBy("shard")).applyInArrow(kept_words, KEPT_ROWS)
     return kept.select(original_id(F.col("doc")).alias("doc_id"), "n_words", "n_removed", "kept")
-
-
-def _window_hashes(words: np.ndarray, others: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """Two hashes, 128 bits in all, of each run of ``window`` words."""
-    return sequence_hashes(words, window).view(np.int64), sequence_hashes(others, window).view(np.int64)
-
-
-def _repeats_in_shard(documents: pa.Table, order: np.ndarray, known: np.ndarray, window: int) -> dict[int, np.ndarray]:
-    """By place in the table, which words of a text are covered by a run that starts earlier.
-
-    ``known`` has the first occurrence of each run that several shards hold; all other runs
-    that repeat do so within this shard.
-    """
-    owner, ones, others, starts, sizes = [], [], [], [], {}
-    rank = np.empty(len(order), np.int64)
-    rank[order] = np.arange(len(order))
-    docs, twins = documents.column("doc").to_numpy(), documents.column("twin").to_numpy()
-    # Rows that repeat a whole row share its rank.
-    same = np.append(False, (np.diff(docs[order]) == 0) & (np.diff(twins[order]) == 0))[: len(order)]
-    shared_rank = np.maximum.accumulate(np.where(same, 0, np.arange(len(order))))
-    for place, words, more in _texts(documents, window):
-        if len(words) >= window:
-            one, other = _window_hashes(words, more, window)
-            owner.append(np.full(len(one), place))
-            ones.append(one)
-            others.append(other)
-            starts.append(np.arange(len(one)))
-            sizes[place] = len(words)
-    if not owner:
-        return {}
-    owner, one, other, start = map(np.concatenate, (owner, ones, others, starts))
-    turn = shared_rank[rank[owner]]
-    by_run = np.lexsort((start, turn, other, one))
-    new = np.append(True, (np.diff(one[by_run]) != 0) | (np.diff(other[by_run]) != 0))
-    leader = by_run[np.maximum.accumulate(np.where(new, np.arange(len(by_run)), 0))]
-    repeated = np.zeros(len(owner), bool)
-    repeated[by_run] = (turn[by_run] != turn[leader]) | (start[by_run] != start[leader])
-    if known.shape[1]:
-        at = np.searchsorted(known[0], one)
-        for step in range(int(np.unique(known[0], return_counts=True)[1].max())):
-            place = np.minimum(at + step, known.shape[1] - 1)
-            found = (known[0][place] == one) & (known[1][place] == other)
-            first = (known[2][place] == docs[owner]) & (known[3][place] == twins[owner]) & (known[4][place] == start)
-            repeated |= found & ~first
-    gone = {}
-    edges = np.flatnonzero(np.append(True, np.diff(owner) != 0))
-    for begin, end in zip(edges, [*edges[1:], len(owner)]):
-        if repeated[begin:end].any():
-            place = int(owner[begin])
-            cover = np.zeros(sizes[place] + 1, np.int64)
-            hits = np.flatnonzero(repeated[begin:end])
-            cover[hits] += 1
-            cover[hits + window] -= 1
-            gone[place] = np.cumsum(cover)[:-1] > 0
-    return gone
-
-

@@ -10,28 +10,23 @@ found.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.llm.decontamination import q_grams
-from linkrank.llm.packed import pack, text_slices
+from linkrank.llm.packed import pack
 from linkrank.llm.suffix_runs import front_coded, merged
-from linkrank.llm.tables import keyed_documents, original_id
+from linkrank.llm.tables import original_id
+from linkrank.llm.window_repeats import MARK_ROWS, WINDOW_ROWS, as_table, covered, settle_between_shards, settle_shard, sharded_documents, sliced, split_copies
 from linkrank.llm.word_hashes import ODD, mixed, smallest_in_windows, stretch_hashes
 from linkrank.session import shuffle_partitions
 
-# Bytes of a sampled suffix that are sorted, and of text per shard of documents.
+# Bytes of a sampled suffix that are sorted.
 SAMPLE = 32
-SHARD_BYTES = 16_000_000
 RUN_ROWS = "part long, shard long, shared binary, rest binary, twice binary"
-WINDOW_ROWS = "shard long, part long, doc long, twin long, start long, n long, bytes binary"
 KEPT_ROWS = "doc long, n_bytes long, n_removed long, n_spans long, kept binary"
-# Windows to remove: ``n`` of them that start one after the other.
-MARKS = ["shard", "doc", "twin", "start", "n"]
 
 
 class Windows:
@@ -65,76 +60,39 @@ def _part_of(samples: np.ndarray, parts: int) -> np.ndarray:
     return (mixed(np.ascontiguousarray(samples[:, :8]).view(np.uint64).ravel() * ODD) % np.uint64(parts)).astype(np.int64)
 
 
-def _slices(documents: pa.Table, size: int) -> Iterator[tuple[int, Windows]]:
-    base = 0
-    for chunk in documents.column("text").chunks:
-        for first, texts in text_slices(chunk):
-            yield base + first, Windows(texts, size)
-        base += len(chunk)
-
-
-def _later_ones(hashes: tuple[np.ndarray, np.ndarray], turn: np.ndarray, start: np.ndarray) -> np.ndarray:
-    """Which windows have an equal one with an earlier turn, or the same turn and earlier start."""
-    one, other = hashes
-    order = np.lexsort((start, turn, other, one))
-    new = np.append(True, (np.diff(one[order].view(np.int64)) != 0) | (np.diff(other[order].view(np.int64)) != 0))[: len(order)]
-    leader = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
-    later = np.zeros(len(order), bool)
-    later[order] = (turn[order] != turn[leader]) | (start[order] != start[leader])
-    return later
-
-
-def _turns(doc: np.ndarray, twin: np.ndarray) -> np.ndarray:
-    """Ranks of documents; equal for rows that repeat a whole row."""
-    order = np.lexsort((twin, doc))
-    new = np.append(False, (np.diff(doc[order]) != 0) | (np.diff(twin[order]) != 0))[: len(order)]
-    turns = np.empty(len(order), np.int64)
-    turns[order] = np.cumsum(new)
-    return turns
-
-
-def _runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First places and lengths of stretches in which the last column counts up by one and the
-    others stay the same.
-    """
-    *same, counting = columns
-    broken = np.append(True, np.diff(counting) != 1)[: len(counting)]
-    for column in same:
-        broken[1:] |= np.diff(column) != 0
-    first = np.flatnonzero(broken)
-    return first, np.diff(np.append(first, len(counting)))
-
-
-def remove_repeated_strings(docs: DataFrame, size: int = 100) -> DataFrame:
+def remove_repeated_strings(docs: DataFrame, size: int = 100, shard_bytes: int = 4_000_000) -> DataFrame:
     """Bytes that each document keeps: ``doc_id, n_bytes, n_removed, n_spans, kept``.
 
     A byte is removed if a string of ``size`` bytes that covers it also starts earlier, in a
     document of smaller ``doc_id`` or before in the same one.  Strings are judged on the texts
     as given, in UTF-8, and never cross documents.  ``n_spans`` counts the stretches removed;
-    ``kept`` has the other bytes, and may cut a character.
+    ``kept`` has the other bytes, and may cut a character.  A task works on ``shard_bytes`` of
+    text at a time.
 
     Null and empty texts have no bytes.  A missing ``doc_id`` comes after all others.  Rows
     that share a ``doc_id`` count as documents in the order of a hash of their texts, and a row
     that repeats another whole row gets the same result.  An empty table gives no rows.
     """
-    keyed = keyed_documents(docs)
-    total = keyed.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    sharded = keyed.withColumn("shard", F.pmod(F.xxhash64("doc", "twin"), F.lit(total // SHARD_BYTES + 1)))
+    sharded = sharded_documents(docs, shard_bytes)
     parts = shuffle_partitions(docs.sparkSession)
 
     def sorted_runs(documents: pa.Table) -> pa.Table:
-        found = [windows.samples() for _, windows in _slices(documents, size)]
+        new, _ = split_copies(documents)
+        found = [Windows(texts, size).samples() for _, texts in sliced(new.column("text"))]
+        if not found:
+            return as_table(RUN_ROWS, [])
         strings, counts = np.unique(_as_strings(np.concatenate(found)), return_counts=True)
         samples = strings.view(np.uint8).reshape(-1, SAMPLE)
-        part, rows = _part_of(samples, parts) if len(samples) else np.zeros(0, np.int64), []
+        part, rows = _part_of(samples, parts), []
         for number in np.unique(part).tolist():
             here = part == number
             rows.append((number, documents.column("shard")[0].as_py(), *front_coded(samples[here]), (counts[here] > 1).tobytes()))
-        return _table(RUN_ROWS, rows)
+        return as_table(RUN_ROWS, rows)
 
     def recurring_samples(runs: pa.Table) -> pa.Table:
-        shards, twice = runs.column("shard").to_pylist(), runs.column("twice").to_pylist()
-        found, places, group, value, repeats = [[] for _ in shards], [0] * len(shards), [], 0, False
+        twice = runs.column("twice").to_pylist()
+        found, places = [[] for _ in twice], [0] * len(twice)
+        group, value, repeats = [], 0, False
         for shared, string, run in merged(list(zip(runs.column("shared").to_pylist(), runs.column("rest").to_pylist())), SAMPLE):
             if shared < SAMPLE:
                 if repeats:
@@ -148,82 +106,59 @@ def remove_repeated_strings(docs: DataFrame, size: int = 100) -> DataFrame:
         if repeats:
             for member in group:
                 found[member].append(value)
-        return pa.table([pa.array(shards, pa.int64()), pa.array([b"".join(v.to_bytes(SAMPLE) for v in f) for f in found], pa.binary())], names=["shard", "samples"])
+        return pa.table([runs.column("shard"), pa.array([b"".join(v.to_bytes(SAMPLE) for v in f) for f in found], pa.binary())], names=["shard", "samples"])
 
     def candidate_windows(documents: pa.Table, recurring: pa.Table) -> pa.Table:
         known = np.sort(np.frombuffer(b"".join(recurring.column("samples").to_pylist()), f"S{SAMPLE}"))
-        doc, twin = documents.column("doc").to_numpy(), documents.column("twin").to_numpy()
-        turns, kept = _turns(doc, twin), []
-        for base, windows in _slices(documents, size) if len(known) else ():
+        new, _ = split_copies(documents)
+        texts, found = new.column("text"), []
+        for base, held in sliced(texts) if len(known) else ():
+            windows = Windows(held, size)
             samples = _as_strings(windows.samples())
-            at = np.minimum(np.searchsorted(known, samples), len(known) - 1)
             hit = np.zeros(len(windows.data) + 1, bool)
-            hit[windows.places[known[at] == samples]] = True
+            hit[windows.places[known[np.minimum(np.searchsorted(known, samples), len(known) - 1)] == samples]] = True
             chosen = hit[windows.sample]
             starts, sample, text = windows.starts[chosen], windows.sample[chosen], windows.text[chosen]
-            hashes = [stretch_hashes(windows.data, starts, starts + size, seed) for seed in (0, 1)] if len(starts) else [np.zeros(0, np.uint64)] * 2
-            kept.append((windows, base, starts, sample, text, *hashes))
-        if not kept:
-            return _table(WINDOW_ROWS, [])
-        row = np.concatenate([base + text for _, base, _, _, text, _, _ in kept])
-        start = np.concatenate([starts - windows.text_starts[text] for windows, _, starts, _, text, _, _ in kept])
-        one, other = (np.concatenate([of_slice[i] for of_slice in kept]) for i in (5, 6))
-        later = _later_ones((one, other), turns[row], start)
-        shard = documents.column("shard")[0].as_py()
-        first, length = _runs(row[later], start[later])
-        at = row[later][first]
-        rows = [(shard, shard % parts, d, t, s, n, None) for d, t, s, n in zip(doc[at].tolist(), twin[at].tolist(), start[later][first].tolist(), length.tolist())]
-        done = 0
-        for windows, base, starts, sample, text, _, _ in kept:
-            open_ = ~later[done : done + len(starts)]
-            done += len(starts)
-            starts, sample, text = starts[open_], sample[open_], text[open_]
-            first, length = _runs(text, sample, starts)
-            if not len(first):
-                continue
-            part = _part_of(np.lib.stride_tricks.sliding_window_view(windows.data, SAMPLE)[sample[first]], parts)
-            for p, i, s, n in zip(part.tolist(), text[first].tolist(), starts[first].tolist(), length.tolist()):
-                rows.append((shard, p, int(doc[base + i]), int(twin[base + i]), s - int(windows.text_starts[i]), n, windows.data[s : s + n - 1 + size].tobytes()))
-        return _table(WINDOW_ROWS, rows)
+            if len(starts):
+                part = _part_of(np.lib.stride_tricks.sliding_window_view(windows.data, SAMPLE)[sample], parts)
+                found.append((text + base, starts - windows.text_starts[text], sample, part, *_hashes(windows.data, starts, size)))
+        encoded: dict[int, bytes] = {}
+
+        def text_of(row: int, start: int, n: int) -> bytes:
+            if row not in encoded:  # rows come in order, so one text is held at a time
+                encoded.clear()
+                encoded[row] = texts[row].as_py().encode()
+            return encoded[row][start : start + n - 1 + size]
+
+        return settle_shard(new, parts, found, text_of)
 
     def repeated_windows(rows: pa.Table) -> pa.Table:
-        """Pass on the windows found to repeat, and find those that repeat between shards."""
-        is_open = rows.column("bytes").is_valid().to_numpy()
-        settled = rows.filter(pa.array(~is_open)).select(MARKS)
-        rows = rows.filter(pa.array(is_open))
-        if not rows.num_rows:
-            return settled
-        shard, doc, twin, start, n = (rows.column(name).to_numpy() for name in MARKS)
-        data, begins, _ = pack([text.as_py() for text in rows.column("bytes")], b"")
-        row = np.repeat(np.arange(len(n)), n)
-        offset = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-        at = begins[row] + offset
-        later = _later_ones(tuple(stretch_hashes(data, at, at + size, seed) for seed in (0, 1)), _turns(doc, twin)[row], start[row] + offset)
-        row, offset = row[later], offset[later]
-        first, length = _runs(row, offset)
-        found = pa.table([shard[row[first]], doc[row[first]], twin[row[first]], start[row[first]] + offset[first], length], names=MARKS)
-        return pa.concat_tables([settled.cast(found.schema), found])
+        def hashes(texts: list[bytes], n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            data, begins, _ = pack(texts, b"")
+            return _hashes(data, np.repeat(begins - np.cumsum(n) + n, n) + np.arange(n.sum()), size)
+
+        return settle_between_shards(rows, hashes)
 
     def kept_bytes(documents: pa.Table, marks: pa.Table) -> pa.Table:
-        doc, twin, texts = documents.column("doc").to_pylist(), documents.column("twin").to_pylist(), documents.column("text")
-        by_text: dict[tuple[int, int], list[tuple[int, int]]] = {}
-        for d, t, s, n in zip(*(marks.column(name).to_pylist() for name in MARKS[1:])):
-            by_text.setdefault((d, t), []).append((s, s + n - 1 + size))
-        rows = []
-        for key, text in zip(zip(doc, twin), texts):
-            data, left, end, spans, removed = text.as_py().encode(), [], 0, 0, 0
-            for low, high in sorted(by_text.get(key, ())):
-                if low > end or not spans:
-                    left.append(data[end:low])
-                    spans += 1
-                removed += max(0, high - max(low, end))
-                end = max(end, high)
-            rows.append((key[0], len(data), removed, spans, b"".join([*left, data[end:]])))
-        return _table(KEPT_ROWS, rows)
+        new, copies = split_copies(documents)
+        spans, rows = covered(marks, size), []
+        for doc, twin, text in zip(new.column("doc").to_pylist(), new.column("twin").to_pylist(), new.column("text")):
+            data, gone = text.as_py().encode(), spans.get((doc, twin), [])
+            bounds = [0, *(bound for span in gone for bound in span), len(data)]
+            rows.append((doc, len(data), sum(high - low for low, high in gone), len(gone), b"".join(data[a:b] for a, b in zip(bounds[::2], bounds[1::2]))))
+        for doc, text in zip(copies.column("doc").to_pylist(), copies.column("text")):
+            data = text.as_py().encode()
+            rows.append((doc, len(data), len(data), 1, b"") if len(data) >= size else (doc, len(data), 0, 0, data))
+        return as_table(KEPT_ROWS, rows)
 
     runs = sharded.groupBy("shard").applyInArrow(sorted_runs, RUN_ROWS)
     recurring = runs.groupBy("part").applyInArrow(recurring_samples, "shard long, samples binary")
     windows = sharded.groupBy("shard").cogroup(recurring.groupBy("shard")).applyInArrow(candidate_windows, WINDOW_ROWS)
-    marks = windows.groupBy("part").applyInArrow(repeated_windows, "shard long, doc long, twin long, start long, n long")
+    marks = windows.groupBy("part").applyInArrow(repeated_windows, MARK_ROWS)
     kept = sharded.groupBy("shard").cogroup(marks.groupBy("shard")).applyInArrow(kept_bytes, KEPT_ROWS)
     return kept.select(original_id(F.col("doc")).alias("doc_id"), "n_bytes", "n_removed", "n_spans", "kept")
+
+
+def _hashes(data: np.ndarray, starts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Two independent hashes of the string of ``size`` bytes at each start."""
+    return stretch_hashes(data, starts, starts + size, 0), stretch_hashes(data, starts, starts + size, 1)
