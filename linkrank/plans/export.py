@@ -1,8 +1,8 @@
 """Text outputs: rank lines and edge-list lines, one folder per graph.
 
 Folders are ``<out_dir>/graph_id=<id>/``; every line reads back to the exact numbers
-(see :mod:`linkrank.functions.formatting`).  Rows are clustered by ``(graph_id, id)``
-before writing, so one large graph is written by many tasks.
+(see :mod:`linkrank.functions.formatting`).  Rows are rebalanced by graph before
+writing: a small graph gets one file, and a large one is split over tasks by its size.
 """
 
 from __future__ import annotations
@@ -11,13 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.formatting import edge_line_text, rank_line_text
-from ..session import shuffle_partitions
 
 
-def _write_text_by_graph(lines: DataFrame, key: str, out_dir: str) -> None:
-    n = shuffle_partitions(lines.sparkSession)
+def _write_text_by_graph(lines: DataFrame, out_dir: str) -> None:
     (
-        lines.repartition(n, "graph_id", key)
+        lines.hint("rebalance", "graph_id")
         .sortWithinPartitions("graph_id")
         .select("graph_id", F.col("line").alias("value"))
         .write.mode("overwrite")
@@ -33,7 +31,7 @@ def rank_lines(ranks: DataFrame) -> DataFrame:
 
 def write_rank_lines(ranks: DataFrame, out_dir: str) -> DataFrame:
     """Write ``(id,rank)`` lines per graph folder; returns the lines read back from the files."""
-    _write_text_by_graph(rank_lines(ranks), "id", out_dir)
+    _write_text_by_graph(rank_lines(ranks), out_dir)
     back = ranks.sparkSession.read.text(out_dir)
     inner = F.regexp_extract("value", r"^\((-?[0-9]+),", 1)
     return back.select(
@@ -50,7 +48,7 @@ def edge_lines(edges: DataFrame) -> DataFrame:
 
 def export_edge_lines(edges: DataFrame, out_dir: str) -> DataFrame:
     """Write edge-list text per graph folder; returns the lines read back with their cells."""
-    _write_text_by_graph(edge_lines(edges), "src", out_dir)
+    _write_text_by_graph(edge_lines(edges), out_dir)
     back = edges.sparkSession.read.text(out_dir)
     fields = F.split("value", ",")
     return back.select(

@@ -7,8 +7,8 @@ Outputs under ``out_dir``:
 * ``report/``     per-graph line counts by outcome.
 
 Rerunning on the same input overwrites the same folders with the same rows.  Rows are
-clustered by ``(graph_id, src)`` before the partitioned write, so a hot graph is
-spread over many tasks instead of one per graph.
+rebalanced by graph before the partitioned write: a small graph gets one file, and a large
+one is split over tasks and files by its size.
 """
 
 from __future__ import annotations
@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.edges import EDGE_COLUMNS, ingest_edge_lines
-from ..session import shuffle_partitions
 
 
 @dataclass
@@ -32,9 +31,8 @@ class IngestTables:
 
 def write_edge_table(edges: DataFrame, path: str) -> None:
     """Write an edge table partitioned by ``graph_id``, replacing what was there."""
-    n = shuffle_partitions(edges.sparkSession)
     (
-        edges.repartition(n, "graph_id", "src")
+        edges.hint("rebalance", "graph_id")
         .sortWithinPartitions("graph_id", "src", "dst")
         .write.mode("overwrite")
         .partitionBy("graph_id")
@@ -44,7 +42,8 @@ def write_edge_table(edges: DataFrame, path: str) -> None:
 
 def read_edge_table(spark: SparkSession, path: str) -> DataFrame:
     """Read an edge table written by :func:`write_edge_table`."""
-    return spark.read.parquet(path).select(
+    # With a schema, a table without any rows can be read as well.
+    return spark.read.schema("src bigint, dst bigint, weight double, graph_id bigint").parquet(path).select(
         F.col("graph_id").cast("bigint"), "src", "dst", "weight"
     )
 

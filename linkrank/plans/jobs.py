@@ -3,7 +3,8 @@
 ``tables_dir`` holds the service's tables as ``<name>.parquet``.  Jobs that need the
 clean edge table or a finished ranking share them: the ingest and the standard
 converged ranking run once per session and table folder, write their results under
-the session's checkpoint folder, and later jobs read those written tables.
+the session's checkpoint folder, and later jobs read those written tables.  A change of a
+table's files makes them run again.
 """
 
 from __future__ import annotations
@@ -21,12 +22,14 @@ from ..operators import reports as RP
 from ..operators import updates as U
 from ..operators import vector as V
 from ..session import ScratchTables, new_run_dir
-from ..sources.tables import Tables
+from ..functions.parsing import MALFORMED, NON_FINITE
+from ..sources.tables import Tables, table_path
 from . import commerce as C
 from .export import export_edge_lines as _export_edge_lines
 from .export import write_rank_lines
 from .ingest import read_edge_table, run_edge_ingest, write_edge_table
 from .params import valid_rank_params
+from .ranking_inputs import write_ranking_inputs
 from .params import validate_graph_params as _validate
 
 # Moment for the point-in-time edge table job.
@@ -43,8 +46,20 @@ REFRESH_TOL = 1e-7
 _MEMO: dict[tuple, object] = {}
 
 
+def _files_state(spark: SparkSession, tables_dir: str) -> tuple:
+    """Sizes and times of change of the files of the tables that shared results come from."""
+    context = spark.sparkContext
+    found = []
+    for name in ("edge_lines", "nodes", "graphs", "cell_updates"):
+        path = context._jvm.org.apache.hadoop.fs.Path(table_path(tables_dir, name))
+        files = path.getFileSystem(context._jsc.hadoopConfiguration())
+        if files.exists(path):
+            found += [(name, f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in files.listStatus(path)]
+    return tuple(found)
+
+
 def _memo(spark: SparkSession, tables_dir: str, name: str, build: Callable[[], object]):
-    key = (spark.sparkContext.applicationId, tables_dir, name)
+    key = (spark.sparkContext.applicationId, tables_dir, name, _files_state(spark, tables_dir))
     if key not in _MEMO:
         _MEMO[key] = build()
     return _MEMO[key]
@@ -85,9 +100,10 @@ def _merged(spark, tables_dir) -> DataFrame:
     def build():
         t = _t(spark, tables_dir)
         merged = U.merge_cell_updates(_edges(spark, tables_dir), t.cell_updates, _nodes_set(spark, tables_dir))
-        path = new_run_dir(spark, "merged") + "/edges"
-        write_edge_table(merged, path)
-        return read_edge_table(spark, path)
+        out = new_run_dir(spark, "merged")
+        U.quarantine_cell_updates(t.cell_updates, _nodes_set(spark, tables_dir)).write.parquet(f"{out}/quarantine")
+        write_edge_table(merged, f"{out}/edges")
+        return read_edge_table(spark, f"{out}/edges")
 
     return _memo(spark, tables_dir, "merged", build)
 
@@ -114,8 +130,13 @@ def drop_comment_lines(spark, tables_dir):
 
 
 def parse_edges(spark, tables_dir):
-    """Typed rows of the lines that parse (endpoints unchecked)."""
-    return E.parse_edges(_t(spark, tables_dir).edge_lines)
+    """Typed rows of the lines that parse (endpoints unchecked); the others are written to quarantine."""
+    lines = _t(spark, tables_dir).edge_lines
+    bad = E.classify_lines(lines).where(F.col("outcome").isin(MALFORMED, NON_FINITE))
+    bad.select("graph_id", "file_path", "line_no", "value", F.col("outcome").alias("reason")).write.parquet(
+        new_run_dir(spark, "parse") + "/quarantine"
+    )
+    return E.parse_edges(lines)
 
 
 def quarantine_edge_lines(spark, tables_dir):
@@ -302,12 +323,8 @@ def dangling_mass(spark, tables_dir):
 
 
 def prepare_graph(spark, tables_dir):
-    """Per-node ranking state: out weight, dangling flag and start rank."""
-    ns = _nodes_set(spark, tables_dir)
-    prepared = R.prepare_graph(_edges(spark, tables_dir), ns, persist=False)
-    return R.start_state(prepared, prepared.sizes).join(
-        prepared.nodes.select("graph_id", "id", "out_weight"), ["graph_id", "id"]
-    ).select("graph_id", "id", "out_weight", "dangling", "rank")
+    """Per-node ranking state; the transition matrix and start dangling mass are written beside it."""
+    return write_ranking_inputs(_edges(spark, tables_dir), _nodes_set(spark, tables_dir), new_run_dir(spark, "ranking-inputs")).nodes
 
 
 def apply_damping(spark, tables_dir):
@@ -379,7 +396,7 @@ def pagerank_from_text(spark, tables_dir):
         _validate(t.graphs).where(~F.col("valid")).write.mode("overwrite").parquet(f"{out}/rejected_graphs")
         run.ranks.write.mode("overwrite").partitionBy("graph_id").parquet(f"{out}/ranks")
         run.trace.write.mode("overwrite").parquet(f"{out}/trace")
-        return spark.read.parquet(f"{out}/ranks").select(F.col("graph_id").cast("bigint"), "id", "rank")
+        return spark.read.schema("id bigint, rank double, graph_id bigint").parquet(f"{out}/ranks").select("graph_id", "id", "rank")
 
     return _memo(spark, tables_dir, "from_text", build)
 

@@ -9,8 +9,8 @@ the greater version per cell, so:
 * replaying a batch, or a redelivered update, changes nothing (the merge is idempotent);
 * deletes are kept as tombstones, so an older upsert arriving later cannot revive a cell.
 
-Each batch writes a complete new version of the table under ``<table_dir>/v=<batch>``
-and then a commit marker; readers and the next batch use the newest committed version.
+Each batch writes a complete new version of the table (see :mod:`linkrank.streaming.versions`);
+readers and the next batch use the newest committed one.
 Together with the stream's checkpoint this gives restart without loss or double apply.
 """
 
@@ -20,13 +20,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from ..operators.edges import classify_lines, keep_known_endpoints
 from ..functions.parsing import MALFORMED, NON_FINITE, PARSED, UNKNOWN_ENDPOINT
 from ..operators.updates import classify_updates
 from ..session import reliable_checkpoint
 from ..sources.tables import SCHEMAS, table_path
+from .versions import Versions
 
 CELL_KEY = ["graph_id", "src", "dst"]
 
@@ -48,46 +48,26 @@ def stream_table(spark: SparkSession, root: str, name: str, files_per_batch: int
     return reader.parquet(path)
 
 
-class VersionedCells:
+class VersionedCells(Versions):
     """Cell table ``graph_id, src, dst, weight, deleted, version...`` with committed versions."""
 
     def __init__(self, spark: SparkSession, table_dir: str, version_cols: list[str]):
-        self.spark = spark
-        self.table_dir = table_dir
+        super().__init__(spark, table_dir)
         self.version_cols = version_cols
 
-    def latest_version(self) -> int | None:
-        try:
-            return self.spark.read.parquet(f"{self.table_dir}/_commits").agg(F.max("v")).first()[0]
-        except AnalysisException:
-            return None
-
-    def current(self) -> DataFrame | None:
-        v = self.latest_version()
-        if v is None:
-            return None
-        return self.spark.read.parquet(f"{self.table_dir}/v={v}")
-
-    def commit(self, cells: DataFrame, version: int) -> None:
-        cells.write.mode("overwrite").parquet(f"{self.table_dir}/v={version}")
-        self.spark.createDataFrame([(version,)], "v long").write.mode("overwrite").parquet(
-            f"{self.table_dir}/_commits/v={version}"
-        )
-
     def merge(self, incoming: DataFrame, version: int) -> None:
         """Keep, per cell, the row with the greatest version among current and incoming."""
-        cur = self.current()
+        cur = self.latest()
         both = incoming if cur is None else cur.unionByName(incoming)
         cols = [c for c in both.columns if c not in CELL_KEY]
         order = F.struct(*self.version_cols)
         merged = both.groupBy(*CELL_KEY).agg(
             F.max_by(F.struct(*cols), order).alias("_w")
         ).select(*CELL_KEY, *[F.col(f"_w.{c}").alias(c) for c in cols])
-        # Materialise before writing: the new version is read from the old one.
-        self.commit(reliable_checkpoint(merged), version)
+        self.commit(merged, version)
 
     def live_edges(self) -> DataFrame:
-        cur = self.current()
+        cur = self.latest()
         return cur.where(~F.col("deleted")).select(*CELL_KEY, "weight")
 
 
@@ -135,7 +115,7 @@ def stream_edge_lines(
 
 def seed_update_table(table: VersionedCells, edges: DataFrame) -> None:
     """Start an update-driven cell table from a loaded edge table (lowest version)."""
-    if table.latest_version() is None:
+    if table.latest() is None:
         seeded = edges.select(
             *CELL_KEY,
             "weight",

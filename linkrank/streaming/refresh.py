@@ -10,18 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from ..operators.ranking import initial_ranks, rank_params, run_pagerank
 from .cells import VersionedCells, stream_cell_updates
-
-
-def _latest_ranks(spark: SparkSession, ranks_dir: str) -> DataFrame | None:
-    try:
-        v = spark.read.parquet(f"{ranks_dir}/_commits").agg(F.max("v")).first()[0]
-    except AnalysisException:
-        return None
-    return None if v is None else spark.read.parquet(f"{ranks_dir}/v={v}")
+from .versions import Versions
 
 
 def stream_rank_refresh(
@@ -34,11 +26,11 @@ def stream_rank_refresh(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Run the refresh stream to the end of the feed; returns the latest ranks."""
-    ranks_dir = f"{out_dir}/ranks"
+    versions = Versions(spark, f"{out_dir}/ranks")
 
     def on_batch(winners: DataFrame, batch_id: int, table: VersionedCells) -> None:
         touched = winners.select("graph_id").distinct()
-        prev = _latest_ranks(spark, ranks_dir)
+        prev = versions.latest()
         fresh = initial_ranks(nodes_set.join(touched, "graph_id", "left_semi"))
         if prev is None:
             start = fresh
@@ -51,15 +43,12 @@ def stream_rank_refresh(
         )
         new = run.ranks.select("graph_id", "id", "rank")
         merged = new if prev is None else prev.join(touched, "graph_id", "left_anti").unionByName(new)
-        merged.write.mode("overwrite").parquet(f"{ranks_dir}/v={batch_id}")
-        spark.createDataFrame([(batch_id,)], "v long").write.mode("overwrite").parquet(
-            f"{ranks_dir}/_commits/v={batch_id}"
-        )
+        versions.commit(merged, batch_id)
 
     stream_cell_updates(
         spark, tables_root, edges, nodes_set, f"{out_dir}/cells", on_batch=on_batch, files_per_batch=files_per_batch
     )
-    latest = _latest_ranks(spark, ranks_dir)
+    latest = versions.latest()
     if latest is None:
         return nodes_set.limit(0).select("graph_id", "id", F.lit(0.0).alias("rank"))
     return latest

@@ -42,7 +42,7 @@ def test_updates_in_many_batches_equal_the_batch_merge(spark, tables_dir, base,
     want = _rows(U.merge_cell_updates(edges, feed, nodes))
     out = str(tmp_path / "out")
     table = stream_cell_updates(spark, root, edges, nodes, out, files_per_batch=1)
-    assert table.latest_version() >= 4
+    assert spark.read.parquet(f"{table.table_dir}/_commits").count() >= 5
     assert _rows(table.live_edges()) == want
     # Running again on the same checkpoint consumes nothing new and changes nothing.
     again = stream_cell_updates(spark, root, edges, nodes, out, files_per_batch=1)
