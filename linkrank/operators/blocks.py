@@ -98,12 +98,9 @@ def unblock_matrix(tiles: DataFrame) -> DataFrame:
     )
 
 
-def block_matvec(tiles: DataFrame, x: DataFrame) -> DataFrame:
-    """``y = M x`` for a tiled ``M``, returned as zero-filled slices per block row.
+def block_matvec(edges: DataFrame, block_sizes: DataFrame, x: DataFrame) -> DataFrame:
+    """``y = M x`` as zero-filled slices of each graph's block size.
 
-    The product is computed on the exploded cells (a join on ``dst`` and a partial
-    aggregation on ``src``), then folded into slices of the graph's block size.
+    The product is taken on the cells, so no tile is built for it.
     """
-    sizes = tiles.select("graph_id", "block_size").distinct()
-    y = matvec(unblock_matrix(tiles), x)
-    return block_vector(y.join(sizes, "graph_id"), "block_size")
+    return block_vector(matvec(edges, x).join(block_sizes, "graph_id"), "block_size")

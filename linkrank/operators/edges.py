@@ -30,6 +30,7 @@ from ..functions.parsing import (
     line_tests,
     outcome_of,
 )
+from ..session import join_by_key
 
 LINE_COLUMNS = ["graph_id", "file_path", "line_no", "value"]
 EDGE_COLUMNS = ["graph_id", "src", "dst", "weight"]
@@ -105,9 +106,10 @@ def mark_known_endpoints(cells: DataFrame, nodes_set: DataFrame) -> DataFrame:
     """Add ``known``: both endpoints belong to the node set of the cell's graph."""
     src_ok = nodes_set.select("graph_id", F.col("id").alias("src"), F.lit(True).alias("_src_ok"))
     dst_ok = nodes_set.select("graph_id", F.col("id").alias("dst"), F.lit(True).alias("_dst_ok"))
+    per_dst = cells.groupBy("graph_id", "dst").agg(F.count(F.lit(1)).alias("cells"))
+    with_src = join_by_key(cells, src_ok, ["graph_id", "src"], "left")
     return (
-        cells.join(src_ok, ["graph_id", "src"], "left")
-        .join(dst_ok, ["graph_id", "dst"], "left")
+        join_by_key(with_src, dst_ok, ["graph_id", "dst"], "left", counts=per_dst)
         .withColumn("known", F.col("_src_ok").isNotNull() & F.col("_dst_ok").isNotNull())
         .drop("_src_ok", "_dst_ok")
     )
@@ -152,7 +154,10 @@ def ingest_edge_lines(lines: DataFrame, nodes: DataFrame, persist=None) -> EdgeI
     if persist is not None:
         classified = classified.persist(persist)
     parsed = classified.where(F.col("outcome") == PARSED)
-    status = mark_known_endpoints(_cell_summary(parsed), node_set(nodes))
+    cells = _cell_summary(parsed)
+    if persist is not None:
+        cells = cells.persist(persist)
+    status = mark_known_endpoints(cells, node_set(nodes))
     if persist is not None:
         status = status.persist(persist)
 
@@ -197,7 +202,7 @@ def ingest_edge_lines(lines: DataFrame, nodes: DataFrame, persist=None) -> EdgeI
         )
         .withColumn("overwritten", F.col("parsed") - F.col("cells"))
     )
-    kept = (classified, status) if persist is not None else ()
+    kept = (classified, cells, status) if persist is not None else ()
     return EdgeIngest(edges=edges, quarantine=quarantine, report=report, cell_status=status, persisted=kept)
 
 

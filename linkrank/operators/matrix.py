@@ -2,7 +2,8 @@
 
 A graph's weighted adjacency matrix is its edge table: row ``src``, column ``dst``.
 Products with a vector are a join on the column key and a partial aggregation on the
-row key, so a node with huge in-degree is combined map-side before the shuffle.
+row key, so a node with huge in-degree is combined map-side before the shuffle.  Cells of
+a hot row or column are joined in place (see :func:`linkrank.session.join_by_key`).
 """
 
 from __future__ import annotations
@@ -10,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import join_by_key
+
 
 def row_l1_sums(edges: DataFrame) -> DataFrame:
     """Weighted out-degree per ``(graph_id, src)``: sum of ``abs(weight)`` and cell count."""
@@ -40,7 +43,7 @@ def divide_rows(edges: DataFrame, divisors: DataFrame) -> DataFrame:
     """
     d = divisors.select("graph_id", F.col("id").alias("src"), F.col("value").alias("_div"))
     return (
-        edges.join(d, ["graph_id", "src"], "left")
+        join_by_key(edges, d, ["graph_id", "src"], "left")
         .where(F.col("_div").isNull() | (F.col("_div") != 0))
         .select(
             "graph_id",
@@ -58,8 +61,9 @@ def transition_matrix(edges: DataFrame) -> DataFrame:
 
     Negative weights keep their sign, so such rows need not sum to one.
     """
-    out = row_l1_sums(edges).where(F.col("out_weight") > 0).select("graph_id", "src", "out_weight")
-    return edges.join(out, ["graph_id", "src"]).select(
+    sums = row_l1_sums(edges)
+    out = sums.where(F.col("out_weight") > 0).select("graph_id", "src", "out_weight")
+    return join_by_key(edges, out, ["graph_id", "src"], counts=sums).select(
         "graph_id", "src", "dst", (F.col("weight") / F.col("out_weight")).alias("weight")
     )
 
@@ -68,7 +72,7 @@ def matvec(edges: DataFrame, x: DataFrame) -> DataFrame:
     """``y(i) = sum_j M(i, j) x(j)``; one row per ``src`` with a cell whose ``dst`` is stored in x."""
     xv = x.select("graph_id", F.col("id").alias("dst"), F.col("value").alias("_x"))
     return (
-        edges.join(xv, ["graph_id", "dst"])
+        join_by_key(edges, xv, ["graph_id", "dst"])
         .groupBy("graph_id", "src")
         .agg(F.sum(F.col("weight") * F.col("_x")).alias("value"))
         .withColumnRenamed("src", "id")

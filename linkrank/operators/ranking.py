@@ -16,16 +16,15 @@ Physical plan of one step (``_advance``):
 * ``P`` is cached hash-partitioned by ``(graph_id, src)``, so it is never reshuffled, and
   the step joins it by shuffled hash join (a hash table of the state side per partition),
   so ``P`` is streamed without sorting.
-* The rank state is shuffled once by ``(graph_id, id)``; that exchange serves both the
-  join with ``P`` and the final left join, which keeps every node (no node is lost
-  for lack of in-edges).
+* The rank state is shuffled for the join with ``P`` and for the final left join, which
+  keeps every node (no node is lost for lack of in-edges).
 * Contributions are partially aggregated by ``(graph_id, dst)`` before their shuffle,
   so hub nodes with huge in-degree are combined map-side.
-* Per-graph scalars (teleport share, damping) are broadcast; their size is bounded by
-  the number of graphs, which is counted first (see :func:`linkrank.session.join_per_graph`).
+* Per-graph scalars (teleport share, damping) are broadcast up to a checked number of
+  graphs (see :func:`linkrank.session.join_per_graph`).
 
-Each step ends in a reliable checkpoint, so lineage never grows and a lost executor
-only recomputes the current step.  Graphs that stop leave the loop; their rows are
+Each step's state is written to the checkpoint folder and read back, so lineage never grows
+and a lost executor only recomputes the current step.  Graphs that stop leave the loop; their rows are
 kept and ``P`` is re-cached without them.
 """
 
@@ -39,7 +38,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from ..session import MAX_BROADCAST_GRAPHS, ScratchTables, join_per_graph, shuffle_partitions
+from ..session import ScratchTables, join_by_key, join_per_graph, shuffle_partitions
 from .matrix import row_l1_sums
 
 # Defaults of the ranking job: damping, step limit, L1 tolerance, check interval.
@@ -144,7 +143,7 @@ def prepare_graph(edges: DataFrame, nodes_set: DataFrame, persist: bool = True)
     nparts = shuffle_partitions(spark)
     sums = row_l1_sums(edges)
     out = sums.where(F.col("out_weight") > 0).select("graph_id", "src", "out_weight", "cells")
-    p = edges.join(out, ["graph_id", "src"]).select(
+    p = join_by_key(edges, out, ["graph_id", "src"], counts=sums).select(
         "graph_id", "src", "dst", (F.col("weight") / F.col("out_weight")).alias("weight"), "cells"
     )
     sizes = nodes_set.groupBy("graph_id").agg(F.count(F.lit(1)).alias("n"))
@@ -177,23 +176,20 @@ def prepare_graph(edges: DataFrame, nodes_set: DataFrame, persist: bool = True)
 
 STEP_SQL = """
 WITH s AS (SELECT graph_id, id, dangling, rank, alpha FROM {state}),
-scalars AS (
-  SELECT graph_id, max(alpha) AS alpha,
-         (max(alpha) * sum(CASE WHEN dangling THEN rank ELSE 0D END) + 1 - max(alpha)) / count(1) AS teleport
-  FROM s GROUP BY graph_id),
 {fanned},
 received AS (
   SELECT /*+ SHUFFLE_HASH(f) */ p.graph_id, p.dst AS id, sum(p.weight * f.rank) AS recv
   FROM {matrix} p JOIN fanned f ON p.graph_id = f.graph_id AND p.src = f.id{salt_key}
   GROUP BY p.graph_id, p.dst)
-SELECT {hint} s.graph_id, s.id, s.dangling,
-       c.alpha * coalesce(r.recv, 0D) + c.teleport AS rank,
-       s.alpha, s.rank AS prev
-FROM s
-LEFT JOIN received r ON s.graph_id = r.graph_id AND s.id = r.id
-JOIN scalars c ON s.graph_id = c.graph_id
+SELECT s.graph_id, s.id, s.dangling, s.alpha * coalesce(r.recv, 0D) AS followed, s.alpha, s.rank AS prev
+FROM s LEFT JOIN received r ON s.graph_id = r.graph_id AND s.id = r.id
 """
 
+TELEPORT_SQL = """
+SELECT graph_id,
+       (max(alpha) * sum(CASE WHEN dangling THEN rank ELSE 0D END) + 1 - max(alpha)) / count(1) AS teleport
+FROM {state} GROUP BY graph_id
+"""
 
 FAN_OUT_SQL = """fanned AS (
   SELECT /*+ BROADCAST(h) */ s.graph_id, s.id, s.rank,
@@ -248,11 +244,13 @@ def _advance(views: _StepViews, graph_count: int) -> DataFrame:
     and dangling share comes from a per-graph aggregate of the same state, broadcast
     when the number of graphs is within the bound.
     """
-    hint = "/*+ BROADCAST(c) */" if graph_count <= MAX_BROADCAST_GRAPHS else ""
     fan = FAN_OUT_SQL.format(hot=views.hot, salts=views.salts) if views.has_hot else NO_FAN_OUT_SQL
     salt_key = " AND p.salt = f.salt" if views.has_hot else ""
-    sql = STEP_SQL.format(state=views.state, matrix=views.matrix, fanned=fan, salt_key=salt_key, hint=hint)
-    return views.spark.sql(sql)
+    sql = STEP_SQL.format(state=views.state, matrix=views.matrix, fanned=fan, salt_key=salt_key)
+    teleport = views.spark.sql(TELEPORT_SQL.format(state=views.state))
+    return join_per_graph(views.spark.sql(sql), teleport, graph_count).selectExpr(
+        "graph_id", "id", "dangling", "followed + teleport AS rank", "alpha", "prev"
+    )
 
 
 def _teleport(info: DataFrame) -> DataFrame:

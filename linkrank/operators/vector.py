@@ -144,16 +144,22 @@ def block_vector(x: DataFrame, block_size: int | str) -> DataFrame:
         "value",
     )
     slices = keyed.groupBy("graph_id", "block_size", "block").agg(
-        F.map_from_entries(F.collect_list(F.struct("pos", "value"))).alias("_m")
+        F.sort_array(F.collect_list(F.struct("pos", "value"))).alias("_entries")
     )
+    # Each entry comes after the zeros between it and the entry before, so filling a slice
+    # takes time in proportion to its length.
+    zeros = lambda n: F.array_repeat(F.lit(0.0), n.cast("int"))
+    before = lambda i: F.coalesce(F.get("_entries", i - 1)["pos"], F.lit(-1))
+    filled = F.transform(
+        "_entries",
+        lambda e, i: F.concat(zeros(e["pos"] - before(i) - 1), F.array(F.coalesce(e["value"], F.lit(0.0)))),
+    )
+    last = F.element_at("_entries", -1)["pos"]
     return slices.select(
         "graph_id",
         "block_size",
         "block",
-        F.transform(
-            F.sequence(F.lit(0), F.col("block_size") - 1),
-            lambda p: F.coalesce(F.element_at(F.col("_m"), p), F.lit(0.0)),
-        ).alias("values"),
+        F.concat(F.flatten(filled), zeros(F.col("block_size") - 1 - last)).alias("values"),
     )
 
 

@@ -240,7 +240,7 @@ def block_transpose(spark, tables_dir):
 
 
 def block_matvec(spark, tables_dir):
-    return B.block_matvec(block_matrix(spark, tables_dir), _vector(spark, tables_dir, "x"))
+    return B.block_matvec(_edges(spark, tables_dir), _block_sizes(spark, tables_dir), _vector(spark, tables_dir, "x"))
 
 
 # ---- vectors ------------------------------------------------------------------------

@@ -15,9 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Per-graph scalar tables (one row per graph) are broadcast when the number of graphs
-# is at most this; above it they are joined by shuffle and AQE splits hot graphs.
+# is at most this; above it only those of hot graphs are.
 MAX_BROADCAST_GRAPHS = 1_000_000
 
+# A key with fewer rows than this is never hot.
+HOT_ROWS = 1_000_000
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, adopting ``spark.checkpoint.dir`` if needed."""
@@ -83,9 +86,30 @@ def join_per_graph(df: DataFrame, per_graph: DataFrame, graph_count: int, how: s
     """Attach one-row-per-graph scalars to ``df`` on ``graph_id``.
 
     The per-graph side is broadcast when its row count (known to the caller) is at most
-    ``MAX_BROADCAST_GRAPHS``; a shuffle join on ``graph_id`` alone would send every row of
-    a hot graph to a single task.  Beyond that bound it is an ordinary join and AQE's
-    skew-join handling splits the hot graphs.
+    ``MAX_BROADCAST_GRAPHS``.  Beyond that bound the rows of hot graphs still stay where
+    they are, and only those of the others are shuffled by ``graph_id``.
+    """
+    if graph_count <= MAX_BROADCAST_GRAPHS:
+        return df.join(F.broadcast(per_graph), "graph_id", how)
+    return join_by_key(df, per_graph, ["graph_id"], how)
+
+
+def join_by_key(
+    rows: DataFrame, by_key: DataFrame, keys: list[str], how: str = "inner", counts: DataFrame | None = None
+) -> DataFrame:
+    """Join ``rows`` to the one row per key of ``by_key`` without sending a hot key to one task.
+
+    A key is hot when it holds more than a quarter of an average task's rows, and at least
+    ``HOT_ROWS``, so there are at most four hot keys per task.  Their side is broadcast and
+    their rows are not shuffled; all other rows meet in a shuffle join.  ``counts`` (the keys
+    and ``cells``, their number of rows) saves counting when the caller has it.
+    ``how`` is inner, left or left_semi.
     """
-    side = F.broadcast(per_graph) if graph_count <= MAX_BROADCAST_GRAPHS else per_graph
-    return df.join(side, "graph_id", how)
+    if counts is None:
+        counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("cells"))
+    share = F.sum("cells") / (4 * shuffle_partitions(rows.sparkSession))
+    least = counts.agg(F.greatest(share, F.lit(float(HOT_ROWS)))).scalar()
+    hot = F.broadcast(counts.where(F.col("cells") >= least).select(*keys))
+    hot_side = F.broadcast(by_key.join(hot, keys, "left_semi"))
+    in_place = rows.join(hot, keys, "left_semi").join(hot_side, keys, how)
+    return rows.join(hot, keys, "left_anti").join(by_key, keys, how).unionByName(in_place)
