@@ -11,35 +11,35 @@ For a graph with node set of size ``N``, cells ``w(i, j)`` and damping ``a``::
 A graph stops after the first step ``k`` with ``k % check_every == 0`` and
 ``residual_k < tol`` (never when ``tol`` is null), or after ``max_iter`` steps.
 
+With preferences, ``1 / N`` in the last term becomes the node's share ``v(j)`` of them.
+
 Physical plan of one step (``_advance``):
 
-* ``P`` is cached hash-partitioned by ``(graph_id, src)``, so it is never reshuffled, and
-  the step joins it by shuffled hash join (a hash table of the state side per partition),
-  so ``P`` is streamed without sorting.
-* The rank state is shuffled for the join with ``P`` and for the final left join, which
-  keeps every node (no node is lost for lack of in-edges).
-* Contributions are partially aggregated by ``(graph_id, dst)`` before their shuffle,
-  so hub nodes with huge in-degree are combined map-side.
-* Per-graph scalars (teleport share, damping) are broadcast up to a checked number of
-  graphs (see :func:`linkrank.session.join_per_graph`).
-
-Each step's state is written to the checkpoint folder and read back, so lineage never grows
-and a lost executor only recomputes the current step.  Graphs that stop leave the loop; their rows are
-kept and ``P`` is re-cached without them.
+* ``P`` and the rank state stay in memory, partitioned by node, so neither is shuffled
+  (see :mod:`linkrank.operators.products`); only with hot sources the state is.  The one
+  shuffle is that of the partially aggregated contributions.
+* A left join keeps every node, also those without in-edges.
+* Each step writes one small row per graph: its residual, and the rank that dangling nodes
+  hold.  The next step's teleport share, the stopping rule and the trace come from these rows,
+  which are broadcast up to a checked number of graphs (see :func:`linkrank.session.join_per_graph`).
+
+The state is checkpointed every ``DURABLE_EVERY`` steps, which cuts its lineage; a lost executor
+costs the steps since then at most.  Graphs that stop leave the loop: their ranks are written,
+and ``P`` is kept without them.
 """
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from ..session import ScratchTables, join_by_key, join_per_graph, shuffle_partitions
-from .matrix import row_l1_sums
+from ..session import ScratchTables, join_per_graph, reliable_checkpoint, shuffle_partitions
+from .matrix import row_l1_sums, transition_matrix
+from .products import SpreadMatrix, spread_matrix
 
 # Defaults of the ranking job: damping, step limit, L1 tolerance, check interval.
 ALPHA = 0.85
@@ -47,7 +47,11 @@ MAX_ITER = 100
 TOL = 1e-6
 CHECK_EVERY = 3
 
-STATE_COLUMNS = ["graph_id", "id", "dangling", "rank", "alpha"]
+# Steps between two checkpoints of the state.
+DURABLE_EVERY = 3
+
+# share is the part of the teleporting rank that a node receives.
+STATE_COLUMNS = ["graph_id", "id", "dangling", "share", "rank"]
 PARAM_COLUMNS = ["graph_id", "n", "alpha", "max_iter", "tol", "check_every"]
 
 
@@ -110,200 +114,94 @@ def rank_params(
 class PreparedGraphs:
     """Reusable ranking inputs.
 
-    ``matrix`` is ``P`` (cached, partitioned by ``(graph_id, src)``); ``nodes`` holds
-    ``graph_id, id, out_weight, dangling``; ``sizes`` holds ``graph_id, n``.
+    ``matrix`` is ``P``; ``nodes`` holds ``graph_id, id, out_weight, dangling``; ``sizes``
+    holds ``graph_id, n``.
     """
 
-    matrix: DataFrame
+    matrix: SpreadMatrix
     nodes: DataFrame
     sizes: DataFrame
-    hot: DataFrame
-    salts: int = 1
-    hot_count: int = 0
 
     def release(self) -> None:
-        if self.matrix.storageLevel.useMemory or self.matrix.storageLevel.useDisk:
-            self.matrix.unpersist()
+        self.matrix.release()
 
 
 def prepare_graph(edges: DataFrame, nodes_set: DataFrame, persist: bool = True) -> PreparedGraphs:
-    """Build ``P`` once plus per-node dangling flags.
-
-    With ``persist`` (for iterative use) ``P`` is written to the shared checkpoint folder
-    and cached hash-partitioned by ``(graph_id, src, salt)``: the written copy bounds
-    recomputation if a cached block is lost, and the cache keeps the partitioning that
-    every step's join relies on, so ``P`` is never reshuffled inside the loop.
-
-    Hot sources, those with more than ``cells / (4 * partitions)`` cells, have their
-    cells spread over ``salt = hash(dst) mod partitions``; all other cells have salt 0.
-    There are at most ``4 * partitions`` hot sources, so their list is broadcast, and each
-    step replicates only their state rows once per salt.
-    """
-    spark = edges.sparkSession
-    nparts = shuffle_partitions(spark)
-    sums = row_l1_sums(edges)
-    out = sums.where(F.col("out_weight") > 0).select("graph_id", "src", "out_weight", "cells")
-    p = join_by_key(edges, out, ["graph_id", "src"], counts=sums).select(
-        "graph_id", "src", "dst", (F.col("weight") / F.col("out_weight")).alias("weight"), "cells"
-    )
-    sizes = nodes_set.groupBy("graph_id").agg(F.count(F.lit(1)).alias("n"))
-    nodes = node_out_weights(edges, nodes_set)
-    empty_hot = out.limit(0).select("graph_id", "src")
-    if not persist:
-        matrix = p.select("graph_id", "src", "dst", "weight", F.lit(0).alias("salt"))
-        return PreparedGraphs(matrix=matrix, nodes=nodes, sizes=sizes, hot=empty_hot, salts=1)
-    scratch = ScratchTables(spark, "transition")
-    p = scratch.put(p, "weighted")
-    total = p.count()
-    threshold = max(1, total // (4 * nparts))
-    hot = scratch.put(p.where(F.col("cells") > threshold).select("graph_id", "src").distinct(), "hot")
-    hot_count = hot.count()
-    salt = F.when(F.col("cells") > threshold, F.pmod(F.xxhash64("dst"), F.lit(nparts))).otherwise(F.lit(0))
-    # Without hot sources the salt is always 0 and the partitioning stays (graph_id, src),
-    # matching the join keys the step then uses.
-    keys = ["graph_id", "src", "salt"] if hot_count else ["graph_id", "src"]
-    matrix = (
-        p.select("graph_id", "src", "dst", "weight", salt.cast("int").alias("salt"))
-        .repartition(nparts, *keys)
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    # Materialise now: a cached plan reports its partitioning to later joins only once built.
-    matrix.count()
+    """Build ``P`` and per-node dangling flags; with ``persist`` ``P`` is kept for many steps."""
+    p = transition_matrix(edges)
     return PreparedGraphs(
-        matrix=matrix, nodes=nodes, sizes=sizes, hot=hot, salts=nparts, hot_count=hot_count
+        matrix=spread_matrix(p) if persist else SpreadMatrix(p),
+        nodes=node_out_weights(edges, nodes_set),
+        sizes=nodes_set.groupBy("graph_id").agg(F.count(F.lit(1)).alias("n")),
     )
 
 
-STEP_SQL = """
-WITH s AS (SELECT graph_id, id, dangling, rank, alpha FROM {state}),
-{fanned},
-received AS (
-  SELECT /*+ SHUFFLE_HASH(f) */ p.graph_id, p.dst AS id, sum(p.weight * f.rank) AS recv
-  FROM {matrix} p JOIN fanned f ON p.graph_id = f.graph_id AND p.src = f.id{salt_key}
-  GROUP BY p.graph_id, p.dst)
-SELECT s.graph_id, s.id, s.dangling, s.alpha * coalesce(r.recv, 0D) AS followed, s.alpha, s.rank AS prev
-FROM s LEFT JOIN received r ON s.graph_id = r.graph_id AND s.id = r.id
-"""
-
-TELEPORT_SQL = """
-SELECT graph_id,
-       (max(alpha) * sum(CASE WHEN dangling THEN rank ELSE 0D END) + 1 - max(alpha)) / count(1) AS teleport
-FROM {state} GROUP BY graph_id
-"""
+def preference_shares(preferences: DataFrame, nodes_set: DataFrame) -> DataFrame:
+    """``graph_id, id, value``: positive preferences of nodes, divided by their sum in the graph.
 
-FAN_OUT_SQL = """fanned AS (
-  SELECT /*+ BROADCAST(h) */ s.graph_id, s.id, s.rank,
-         explode(CASE WHEN h.src IS NULL THEN array(0) ELSE sequence(0, {salts} - 1) END) AS salt
-  FROM s LEFT JOIN {hot} h ON s.graph_id = h.graph_id AND s.id = h.src)"""
-
-NO_FAN_OUT_SQL = "fanned AS (SELECT graph_id, id, rank, 0 AS salt FROM s)"
-
-
-class _StepViews:
-    """Session temp views a step reads; names are unique to one run."""
-
-    def __init__(self, spark: SparkSession):
-        self.spark = spark
-        tag = uuid.uuid4().hex
-        self.matrix = f"linkrank_matrix_{tag}"
-        self.state = f"linkrank_state_{tag}"
-        self.params = f"linkrank_params_{tag}"
-        self.hot = f"linkrank_hot_{tag}"
-        self.salts = 1
-        self.has_hot = False
-
-    def set(
-        self,
-        matrix: DataFrame | None = None,
-        state: DataFrame | None = None,
-        params: DataFrame | None = None,
-        prepared: PreparedGraphs | None = None,
-    ) -> None:
-        if prepared is not None:
-            prepared.hot.createOrReplaceTempView(self.hot)
-            self.salts = prepared.salts
-            self.has_hot = prepared.hot_count > 0
-        if matrix is not None:
-            matrix.createOrReplaceTempView(self.matrix)
-        if state is not None:
-            state.createOrReplaceTempView(self.state)
-        if params is not None:
-            params.createOrReplaceTempView(self.params)
-
-    def drop(self) -> None:
-        for name in (self.matrix, self.state, self.params, self.hot):
-            self.spark.catalog.dropTempView(name)
-
-
-def _advance(views: _StepViews, graph_count: int) -> DataFrame:
-    """One step for every graph in the state view; state columns plus ``prev``.
-
-    ``P`` is joined on its cached ``(graph_id, src)`` partitioning and order, so only the
-    state and the partially aggregated contributions cross the network.  Every node of
-    the state is kept by the left join, including nodes without in-edges.  The teleport
-    and dangling share comes from a per-graph aggregate of the same state, broadcast
-    when the number of graphs is within the bound.
+    ``preferences`` has one ``value`` per ``graph_id, id``; null, negative and non-finite
+    values and ids outside the node set count as 0.  Graphs without a positive one have no rows.
     """
-    fan = FAN_OUT_SQL.format(hot=views.hot, salts=views.salts) if views.has_hot else NO_FAN_OUT_SQL
-    salt_key = " AND p.salt = f.salt" if views.has_hot else ""
-    sql = STEP_SQL.format(state=views.state, matrix=views.matrix, fanned=fan, salt_key=salt_key)
-    teleport = views.spark.sql(TELEPORT_SQL.format(state=views.state))
-    return join_per_graph(views.spark.sql(sql), teleport, graph_count).selectExpr(
-        "graph_id", "id", "dangling", "followed + teleport AS rank", "alpha", "prev"
-    )
-
-
-def _teleport(info: DataFrame) -> DataFrame:
-    return info.select(
-        "graph_id",
-        "alpha",
-        ((F.col("alpha") * F.col("dangling_mass") + 1 - F.col("alpha")) / F.col("n")).alias("teleport"),
+    positive = preferences.where("value > 0 and value < double('infinity')").join(
+        nodes_set, ["graph_id", "id"], "left_semi"
     )
+    sums = positive.groupBy("graph_id").agg(F.sum("value").alias("_sum"))
+    return join_per_graph(positive, sums, sums.count()).selectExpr("graph_id", "id", "value / _sum as value")
 
 
 def start_state(
-    prepared: PreparedGraphs, graphs: DataFrame, start: DataFrame | None = None
+    prepared: PreparedGraphs, graphs: DataFrame, start: DataFrame | None = None, shares: DataFrame | None = None
 ) -> DataFrame:
-    """State rows ``graph_id, id, dangling, rank, alpha`` for the graphs in ``graphs``.
+    """State rows (``STATE_COLUMNS``) of the graphs in ``graphs`` (``graph_id, n``).
 
     Without ``start`` every node starts at ``1 / N``.  With ``start`` (``graph_id, id,
     value``) a node takes its stored value, and 0 when absent or null; the vector is not
-    renormalised and ids outside the node set are ignored.
+    renormalised and ids outside the node set are ignored.  ``shares`` are likewise the
+    nodes' parts of the teleporting rank, each ``1 / N`` without it.
     """
-    base = prepared.nodes.join(graphs.select("graph_id", "n", "alpha"), "graph_id")
-    if start is None:
-        rank = F.lit(1.0) / F.col("n")
-        return base.select("graph_id", "id", "dangling", rank.alias("rank"), "alpha")
-    sv = start.select("graph_id", "id", F.col("value").alias("_start"))
-    return base.join(sv, ["graph_id", "id"], "left").select(
-        "graph_id", "id", "dangling", F.coalesce(F.col("_start"), F.lit(0.0)).alias("rank"), "alpha"
-    )
+    state = join_per_graph(prepared.nodes, graphs.select("graph_id", "n"), graphs.count())
+    for name, vector in (("rank", start), ("share", shares)):
+        if vector is None:
+            state = state.withColumn(name, F.lit(1.0) / F.col("n"))
+        else:
+            stored = vector.select("graph_id", "id", F.col("value").alias(name))
+            state = state.join(stored, ["graph_id", "id"], "left").fillna(0.0, [name])
+    return state.select(*STATE_COLUMNS)
+
 
+def _held_by_dangling(state: DataFrame) -> DataFrame:
+    return state.groupBy("graph_id").agg(F.expr("sum(if(dangling, rank, 0D))").alias("dangling_mass"))
 
-def _graph_info(prepared: PreparedGraphs, params: DataFrame, state: DataFrame) -> DataFrame:
-    mass = state.groupBy("graph_id").agg(
-        F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(F.lit(0.0))).alias("dangling_mass")
+
+def _damped(state: DataFrame, received: DataFrame, params: DataFrame, held: DataFrame, graph_count: int) -> DataFrame:
+    """State after a step that sent ``received``; ``prev`` is the rank before it.
+
+    ``held`` has the rank that each graph's dangling nodes held before the step.
+    """
+    jumps = params.join(held, "graph_id").selectExpr(
+        "graph_id", "alpha", "alpha * dangling_mass + 1 - alpha as _jump"
     )
-    return (
-        params.join(prepared.sizes, "graph_id")
-        .join(mass, "graph_id")
-        .select("graph_id", "n", "alpha", "max_iter", "tol", "check_every", "dangling_mass")
+    arrived = received.select("graph_id", "id", F.col("value").alias("_received"))
+    return join_per_graph(state.join(arrived, ["graph_id", "id"], "left"), jumps, graph_count).selectExpr(
+        "graph_id", "id", "dangling", "share", "alpha * coalesce(_received, 0D) + _jump * share as rank", "rank as prev"
     )
 
 
+def _advance(matrix: SpreadMatrix, state: DataFrame, params: DataFrame, held: DataFrame, graph_count: int) -> DataFrame:
+    """One step for every graph in ``state``."""
+    received = matrix.product(state.select("graph_id", "id", F.col("rank").alias("value")))
+    return _damped(state, received, params, held, graph_count)
+
+
 def pagerank_step(
     prepared: PreparedGraphs, params: DataFrame, ranks: DataFrame | None = None
 ) -> DataFrame:
     """One step from ``ranks`` (``graph_id, id, value``; uniform ``1/N`` when omitted)."""
-    spark = params.sparkSession
-    scratch = ScratchTables(spark, "pagerank-step")
+    scratch = ScratchTables(params.sparkSession, "pagerank-step")
     graphs = scratch.put(params.join(prepared.sizes, "graph_id").select(*PARAM_COLUMNS))
     state = scratch.put(start_state(prepared, graphs, ranks))
-    views = _StepViews(spark)
-    views.set(matrix=prepared.matrix, state=state, params=graphs, prepared=prepared)
-    out = scratch.put(_advance(views, graphs.count()).select("graph_id", "id", "rank"))
-    views.drop()
-    return out
+    new = _advance(prepared.matrix, state, graphs, _held_by_dangling(state), graphs.count())
+    return scratch.put(new.select("graph_id", "id", "rank"))
 
 
 def apply_damping(
@@ -316,18 +214,8 @@ def apply_damping(
     """
     graphs = params.join(prepared.sizes, "graph_id")
     state = start_state(prepared, graphs, ranks)
-    info = _graph_info(prepared, params, state)
-    recv = received.select("graph_id", "id", F.col("value").alias("_recv"))
-    nodes = prepared.nodes.select("graph_id", "id").join(graphs.select("graph_id"), "graph_id")
-    return (
-        nodes.join(recv, ["graph_id", "id"], "left")
-        .join(_teleport(info), "graph_id")
-        .select(
-            "graph_id",
-            "id",
-            (F.col("alpha") * F.coalesce(F.col("_recv"), F.lit(0.0)) + F.col("teleport")).alias("value"),
-        )
-    )
+    new = _damped(state, received, params, _held_by_dangling(state), graphs.count())
+    return new.select("graph_id", "id", F.col("rank").alias("value"))
 
 
 @dataclass
@@ -349,9 +237,11 @@ class PageRankRun:
 
 @dataclass
 class _Progress:
+    """``params`` are those of the graphs still running; ``finished`` has the others' ranks."""
+
     step: int
     state: DataFrame
-    info: DataFrame
+    params: DataFrame
     finished: list[DataFrame] = field(default_factory=list)
     trace: list[DataFrame] = field(default_factory=list)
 
@@ -363,40 +253,24 @@ def _union_all(parts: list[DataFrame], empty: DataFrame) -> DataFrame:
     return out
 
 
-def _empty_trace(like: DataFrame) -> DataFrame:
-    return like.limit(0).select(
-        "graph_id",
-        F.lit(0).alias("iteration"),
-        F.lit(0.0).alias("residual"),
-        F.lit(0.0).alias("dangling_mass"),
-    )
+def _empty_trace(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame([], "graph_id long, iteration int, residual double, dangling_mass double")
 
 
 def _save(spark: SparkSession, save_dir: str, prog: _Progress) -> None:
     """Write one complete restart point, then its commit marker.
 
-    A restart point holds the running graphs' state, the ranks of graphs that already
-    stopped, the per-graph status and the trace so far.  The marker is written last, so
-    a run stopped mid-save resumes from the previous complete point.
+    A restart point holds the running graphs' state and parameters, the ranks of graphs that
+    already stopped, and the trace so far.  The marker is written last, so a run stopped
+    mid-save resumes from the previous complete point.
     """
     k = prog.step
     base = f"{save_dir}/step={k}"
-    active = prog.state.select(*STATE_COLUMNS, F.lit(None).cast("int").alias("iterations"))
-    done = [
-        f.select(
-            "graph_id",
-            "id",
-            F.lit(None).cast("boolean").alias("dangling"),
-            "rank",
-            F.lit(None).cast("double").alias("alpha"),
-            "iterations",
-        )
-        for f in prog.finished
-    ]
-    _union_all(done, active).write.mode("overwrite").parquet(f"{base}/state")
-    prog.info.write.mode("overwrite").parquet(f"{base}/info")
-    _union_all(prog.trace, _empty_trace(prog.info)).write.mode("overwrite").parquet(f"{base}/trace")
-    prog.trace[:] = [spark.read.parquet(f"{base}/trace")]
+    ranks = prog.state.limit(0).select("graph_id", "id", "rank", F.lit(0).alias("iterations"))
+    prog.state.write.mode("overwrite").parquet(f"{base}/state")
+    _union_all(prog.finished, ranks).write.mode("overwrite").parquet(f"{base}/finished")
+    prog.params.write.mode("overwrite").parquet(f"{base}/params")
+    _union_all(prog.trace, _empty_trace(spark)).write.mode("overwrite").parquet(f"{base}/trace")
     spark.createDataFrame([(k,)], "step int").write.mode("overwrite").parquet(
         f"{save_dir}/commits/step={k}"
     )
@@ -410,15 +284,10 @@ def _load(spark: SparkSession, save_dir: str) -> _Progress | None:
         return None
     if last is None:
         return None
-    base = f"{save_dir}/step={last}"
-    saved = spark.read.parquet(f"{base}/state")
-    state = saved.where(F.col("iterations").isNull()).select(*STATE_COLUMNS)
-    finished = [
-        saved.where(F.col("iterations").isNotNull()).select("graph_id", "id", "rank", "iterations")
-    ]
-    info = spark.read.parquet(f"{base}/info")
-    trace = [spark.read.parquet(f"{base}/trace")]
-    return _Progress(step=int(last), state=state, info=info, finished=finished, trace=trace)
+    state, finished, params, trace = (
+        spark.read.parquet(f"{save_dir}/step={last}/{name}") for name in ("state", "finished", "params", "trace")
+    )
+    return _Progress(int(last), state, params, [finished], [trace])
 
 
 def run_pagerank(
@@ -427,6 +296,7 @@ def run_pagerank(
     params: DataFrame,
     *,
     start: DataFrame | None = None,
+    shares: DataFrame | None = None,
     keep_snapshots: bool = False,
     save_dir: str | None = None,
     save_every: int = CHECK_EVERY,
@@ -435,7 +305,8 @@ def run_pagerank(
     """Rank every graph of ``params`` (``graph_id, alpha, max_iter, tol, check_every``).
 
     ``edges`` must be a clean edge table whose endpoints are nodes of their graph, and
-    ``nodes_set`` the distinct ``graph_id, id``.  With ``save_dir`` a restart point is
+    ``nodes_set`` the distinct ``graph_id, id``.  ``start`` and ``shares`` are those of
+    :func:`start_state`.  With ``save_dir`` a restart point is
     written every ``save_every`` steps and an earlier run in the same folder is resumed
     from its last complete restart point.  ``stop_after`` ends this call after that
     many steps in total (a time-boxed run); call again with the same ``save_dir`` to go on.
@@ -445,7 +316,7 @@ def run_pagerank(
     prepared = prepare_graph(edges, nodes_set)
     try:
         return _iterate(
-            spark, prepared, params, start, keep_snapshots, save_dir, save_every, stop_after
+            spark, prepared, params, start, shares, keep_snapshots, save_dir, save_every, stop_after
         )
     finally:
         prepared.release()
@@ -465,19 +336,12 @@ def _may_stop(k: int, rules: list[tuple[int, int, bool]]) -> bool:
     return any(k >= mi or (has_tol and k % ce == 0) for ce, mi, has_tol in rules)
 
 
-def _step_stats(new: DataFrame, k: int) -> DataFrame:
-    return new.groupBy("graph_id").agg(
-        F.lit(k).alias("iteration"),
-        F.sum(F.abs(F.col("rank") - F.col("prev"))).alias("residual"),
-        F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(F.lit(0.0))).alias("dangling_mass"),
-    )
-
-
 def _iterate(
     spark: SparkSession,
     prepared: PreparedGraphs,
     params: DataFrame,
     start: DataFrame | None,
+    shares: DataFrame | None,
     keep_snapshots: bool,
     save_dir: str | None,
     save_every: int,
@@ -487,90 +351,68 @@ def _iterate(
     prog = _load(spark, save_dir) if save_dir else None
     if prog is None:
         graphs = scratch.put(params.join(prepared.sizes, "graph_id").select(*PARAM_COLUMNS))
-        state = scratch.put(start_state(prepared, graphs, start))
-        prog = _Progress(step=0, state=state, info=graphs)
-    running = prog.info.select(*PARAM_COLUMNS)
-    graph_count = running.count()
-    active = graph_count
+        prog = _Progress(0, start_state(prepared, graphs, start, shares), graphs)
+    state = reliable_checkpoint(prog.state.repartition(shuffle_partitions(spark), "graph_id", "id"))
+    running, finished = prog.params, prog.finished
+    graph_count = active = running.count()
     rules = _stop_rules(running)
-    matrix = prepared.matrix
-    if prog.step > 0:
-        matrix = _restrict(matrix, running, graph_count)
-    views = _StepViews(spark)
-    views.set(matrix=matrix, params=running, prepared=prepared)
-    snapshots: list[DataFrame] = []
-    step_stats: list[DataFrame] = list(prog.trace)
-
-    while active > 0 and (stop_after is None or prog.step < stop_after):
-        k = prog.step + 1
-        views.set(state=prog.state)
-        new = scratch.put(_advance(views, graph_count))
-        step_stats.append(_step_stats(new, k))
-        state = new.select(*STATE_COLUMNS)
-        if keep_snapshots:
-            checks = running.where((F.lit(k) % F.col("check_every")) == 0).select("graph_id")
-            snapshots.append(
-                join_per_graph(state, checks, graph_count, "left_semi").select(
-                    "graph_id", F.lit(k).alias("iteration"), "id", "rank"
-                )
+    matrix = prepared.matrix.of_graphs(running, graph_count) if prog.step else prepared.matrix
+    held = scratch.put(_held_by_dangling(state))
+    k, trace, snapshots, in_memory = prog.step, [*prog.trace], [], []
+
+    while active and (stop_after is None or k < stop_after):
+        k += 1
+        new = _advance(matrix, state, running, held, graph_count).persist(StorageLevel.MEMORY_AND_DISK)
+        in_memory.append(new)
+        held = scratch.put(
+            new.groupBy("graph_id").agg(
+                F.lit(k).alias("iteration"),
+                F.expr("sum(abs(rank - prev))").alias("residual"),
+                F.expr("sum(if(dangling, rank, 0D))").alias("dangling_mass"),
             )
+        )
+        trace.append(held)
+        state = new.select(*STATE_COLUMNS)
+        is_check = F.lit(k) % F.col("check_every") == 0
+        if keep_snapshots and any(k % every == 0 for every, _, _ in rules):
+            shown = join_per_graph(state, running.where(is_check).select("graph_id"), graph_count, "left_semi")
+            snapshots.append(scratch.put(shown.select("graph_id", F.lit(k).alias("iteration"), "id", "rank")))
+        stopped = 0
         if _may_stop(k, rules):
-            residual = new.groupBy("graph_id").agg(
-                F.sum(F.abs(F.col("rank") - F.col("prev"))).alias("residual")
-            )
-            is_check = (F.lit(k) % F.col("check_every")) == 0
-            done = (F.lit(k) >= F.col("max_iter")) | (
-                F.col("tol").isNotNull() & is_check & (F.col("residual") < F.col("tol"))
-            )
-            obs = Observation(f"pagerank-{uuid.uuid4().hex}")
-            status = scratch.put(
-                running.join(residual, "graph_id")
-                .withColumn("done", done)
-                .observe(obs, F.count(F.when(F.col("done"), 1)).alias("done"))
-            )
-            n_done = obs.get["done"]
-            if n_done:
-                stopped = status.where("done").select("graph_id")
-                prog.finished.append(
-                    join_per_graph(state, stopped, graph_count, "left_semi").select(
-                        "graph_id", "id", "rank", F.lit(k).alias("iterations")
-                    )
-                )
-                running = scratch.put(status.where(~F.col("done")).select(*PARAM_COLUMNS))
-                state = join_per_graph(state, running.select("graph_id"), graph_count, "left_semi")
-                active -= n_done
-                if active:
-                    rules = _stop_rules(running)
-                    old = matrix
-                    matrix = _restrict(prepared.matrix, running, graph_count)
-                    views.set(matrix=matrix, params=running)
-                    if old is not prepared.matrix:
-                        old.unpersist()
-        prog = _Progress(step=k, state=state, info=running, finished=prog.finished, trace=step_stats)
-        if save_dir and (k % save_every == 0 or active == 0):
-            _save(spark, save_dir, prog)
-
-    views.drop()
+            done = (F.col("max_iter") <= k) | (is_check & F.coalesce(F.col("residual") < F.col("tol"), F.lit(False)))
+            status = scratch.put(running.join(held, "graph_id").select(*PARAM_COLUMNS, done.alias("done")))
+            stopped = status.where("done").count()
+        if stopped:
+            ended = join_per_graph(state, status.where("done").select("graph_id"), graph_count, "left_semi")
+            finished.append(scratch.put(ended.select("graph_id", "id", "rank", F.lit(k).alias("iterations"))))
+            running = status.where("not done").select(*PARAM_COLUMNS)
+            state = join_per_graph(state, running.select("graph_id"), graph_count, "left_semi")
+            active -= stopped
+        if active and (stopped or k % DURABLE_EVERY == 0):
+            state = reliable_checkpoint(state)
+            while in_memory:
+                in_memory.pop().unpersist()
+        if active and stopped:
+            rules = _stop_rules(running)
+            if matrix is not prepared.matrix:
+                matrix.release()
+            matrix = prepared.matrix.of_graphs(running, graph_count)
+        if save_dir and (k % save_every == 0 or not active):
+            _save(spark, save_dir, _Progress(k, state, running, finished, trace))
+
+    for kept in in_memory:
+        kept.unpersist()
     if matrix is not prepared.matrix:
-        matrix.unpersist()
-    empty_ranks = prog.state.limit(0).select("graph_id", "id", "rank", F.lit(0).alias("iterations"))
-    ranks = _union_all(prog.finished, empty_ranks)
-    trace = _union_all(step_stats, _empty_trace(prog.state))
-    snaps = None
-    if keep_snapshots:
-        snaps = _union_all(
-            snapshots,
-            prog.state.limit(0).select("graph_id", F.lit(0).alias("iteration"), "id", "rank"),
-        )
-    return PageRankRun(ranks=ranks, trace=trace, snapshots=snaps, complete=active == 0, steps=prog.step)
-
-
-def _restrict(matrix: DataFrame, info: DataFrame, graph_count: int) -> DataFrame:
-    """Cache the rows of ``P`` that belong to graphs still running (partitioning kept)."""
-    keep = join_per_graph(matrix, info.select("graph_id"), graph_count, "left_semi")
-    keep = keep.persist(StorageLevel.MEMORY_AND_DISK)
-    keep.count()
-    return keep
+        matrix.release()
+    no_ranks = state.limit(0).select("graph_id", "id", "rank", F.lit(0).alias("iterations"))
+    no_snapshots = state.limit(0).select("graph_id", F.lit(0).alias("iteration"), "id", "rank")
+    return PageRankRun(
+        ranks=_union_all(finished, no_ranks),
+        trace=_union_all(trace, _empty_trace(spark)),
+        snapshots=_union_all(snapshots, no_snapshots) if keep_snapshots else None,
+        complete=active == 0,
+        steps=k,
+    )
 
 
 def pagerank(

@@ -88,14 +88,15 @@ def clean_label(label):
     return F.when(F.length(trimmed) > 0, trimmed)
 
 
+def node_labels(nodes: DataFrame) -> DataFrame:
+    """``graph_id, id`` and cleaned ``label`` of every node (repeated node rows count once)."""
+    labels = nodes.groupBy("graph_id", F.col("node_id").alias("id")).agg(F.max("label").alias("label"))
+    return labels.withColumn("label", clean_label(F.col("label")))
+
+
 def ranked_node_labels(ranks: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Each ranked node with its cleaned label (repeated node rows count once)."""
-    labels = nodes.groupBy("graph_id", F.col("node_id").alias("id")).agg(
-        F.max("label").alias("label")
-    )
-    return ranks.join(labels, ["graph_id", "id"], "left").select(
-        "graph_id", "id", clean_label(F.col("label")).alias("label"), "rank"
-    )
+    """Each ranked node with its cleaned label."""
+    return ranks.join(node_labels(nodes), ["graph_id", "id"], "left").select("graph_id", "id", "label", "rank")
 
 
 def rank_summary(ranks: DataFrame) -> DataFrame:

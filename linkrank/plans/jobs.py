@@ -15,8 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import blocks as B
+from ..operators import components as CC
 from ..operators import edges as E
+from ..operators import hubs as H
 from ..operators import matrix as M
+from ..operators import positions as P
 from ..operators import ranking as R
 from ..operators import reports as RP
 from ..operators import updates as U
@@ -31,6 +34,7 @@ from .ingest import read_edge_table, run_edge_ingest, write_edge_table
 from .params import valid_rank_params
 from .ranking_inputs import write_ranking_inputs
 from .params import validate_graph_params as _validate
+from .publish import publish_ranking as _publish_ranking
 
 # Moment for the point-in-time edge table job.
 AS_OF = "2026-04-15 00:00:00"
@@ -185,6 +189,10 @@ def out_degree_histogram(spark, tables_dir):
     return RP.out_degree_histogram(_edges(spark, tables_dir), _nodes_set(spark, tables_dir))
 
 
+def connected_components(spark, tables_dir):
+    return CC.connected_components(_edges(spark, tables_dir), _nodes_set(spark, tables_dir))
+
+
 def approx_distinct_endpoints(spark, tables_dir):
     return RP.approx_distinct_endpoints(_edges(spark, tables_dir))
 
@@ -373,6 +381,17 @@ def pagerank_warm_start(spark, tables_dir):
     return R.run_pagerank(_edges(spark, tables_dir), ns, params, start=prior).ranks
 
 
+def pagerank_personalized(spark, tables_dir):
+    """Converged ranking in which teleporting rank follows the 'prior' vector."""
+    ns = _nodes_set(spark, tables_dir)
+    shares = ScratchTables(spark, "shares").put(R.preference_shares(_vector(spark, tables_dir, "prior"), ns))
+    return R.run_pagerank(_edges(spark, tables_dir), ns, R.rank_params(shares), shares=shares).ranks
+
+
+def hubs_and_authorities(spark, tables_dir):
+    return H.hubs_and_authorities(_edges(spark, tables_dir), _nodes_set(spark, tables_dir))
+
+
 def pagerank_restart(spark, tables_dir, first_run_steps: int = 4):
     """A converged ranking run that is stopped after a few steps and resumed from its save."""
     ns = _nodes_set(spark, tables_dir)
@@ -405,6 +424,19 @@ def write_ranks(spark, tables_dir):
     return write_rank_lines(pagerank_from_text(spark, tables_dir), new_run_dir(spark, "rank-lines"))
 
 
+def publish_ranking(spark, tables_dir):
+    """Release of the ranks of all valid catalog graphs on their updated edges."""
+    t = _t(spark, tables_dir)
+    return _publish_ranking(
+        _merged(spark, tables_dir),
+        t.nodes,
+        _nodes_set(spark, tables_dir),
+        t.graphs,
+        _vector(spark, tables_dir, "prior"),
+        new_run_dir(spark, "published"),
+    )
+
+
 # ---- rank reports -------------------------------------------------------------------
 
 
@@ -440,6 +472,17 @@ def rank_aggregation(spark, tables_dir):
     return RP.rank_aggregation(known)
 
 
+def rank_aggregation_borda(spark, tables_dir):
+    """Points and positions by PageRank, the earlier 'prior' estimate and weighted in-degree."""
+    in_weight = M.column_l1_sums(_edges(spark, tables_dir)).selectExpr("graph_id", "dst as id", "in_weight as value")
+    rankings = {
+        "pagerank": _converged(spark, tables_dir).ranks.selectExpr("graph_id", "id", "rank as value"),
+        "prior": _vector(spark, tables_dir, "prior"),
+        "in_weight": in_weight,
+    }
+    return P.borda_consensus(rankings, _nodes_set(spark, tables_dir))
+
+
 # ---- updates ------------------------------------------------------------------------
 
 

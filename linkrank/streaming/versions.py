@@ -31,8 +31,8 @@ class Versions:
             return None
         return None if last is None else self.spark.read.parquet(f"{self.table_dir}/{last}")
 
-    def commit(self, table: DataFrame, version: int) -> None:
+    def commit(self, table: DataFrame, version: int, partition_by: list[str] | None = None) -> None:
         folder = f"version-{uuid.uuid4().hex}"
-        table.write.parquet(f"{self.table_dir}/{folder}")
+        table.write.parquet(f"{self.table_dir}/{folder}", partitionBy=partition_by)
         row = self.spark.createDataFrame([(version, time.time_ns(), folder)], "v long, at long, folder string")
         row.coalesce(1).write.mode("append").parquet(f"{self.table_dir}/_commits")

@@ -141,8 +141,8 @@ def test_hot_source_is_salted_and_ranks_unchanged(spark):
     e, nodes = _graph(spark, 4, n, es)
     prepared = R.prepare_graph(e, nodes)
     try:
-        assert [r.src for r in prepared.hot.collect()] == [0]
-        salts = {r.salt for r in prepared.matrix.where("src = 0").select("salt").distinct().collect()}
+        assert [r.src for r in prepared.matrix.hot.collect()] == [0]
+        salts = {r.salt for r in prepared.matrix.cells.where("src = 0").select("salt").distinct().collect()}
         assert len(salts) > 1
     finally:
         prepared.release()
