@@ -6,7 +6,7 @@ columns of ``docs``; the last adds how many words of each document the final mix
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkrank.llm.decontamination import find_benchmark_passages
@@ -14,14 +14,19 @@ from linkrank.llm.mixing import mix_sources
 from linkrank.llm.near_duplicates import link_documents
 from linkrank.llm.quality import judge_documents, train_quality_model
 from linkrank.llm.secrets import find_secrets, redacted
-from linkrank.llm.tables import read_table, stored
+from linkrank.llm.tables import read_table, stored, text_hash
 
-NO_ID = F.lit(2**63 - 1)
+NO_ID = 2**63 - 1
 
 
-def _numbered(rows: DataFrame) -> DataFrame:
-    """Add ``_doc``, the id with a stand-in for null, by which rows can be joined."""
-    return rows.withColumn("_doc", F.coalesce(F.col("doc_id").cast("long"), NO_ID))
+KEY = ["_doc", "_twin"]
+
+
+def _keyed(rows: DataFrame, twin: Column) -> DataFrame:
+    """Add the ``KEY`` by which documents are joined: the id with a stand-in for null, and the
+    text's hash, which tells documents without an id or with a repeated one apart.
+    """
+    return rows.withColumn("_doc", F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))).withColumn("_twin", twin)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -32,22 +37,21 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document of smallest id of each group of near duplicates, and one row of it."""
-    kept = _numbered(link_documents(docs).filter("kept")).select("_doc").distinct()
-    repeats = Window.partitionBy("_doc").orderBy("_twin")
+    kept = _keyed(link_documents(docs).filter("kept"), F.col("twin")).select(KEY).distinct()
+    repeats = Window.partitionBy(KEY).orderBy("_twin")
     return (
-        _numbered(docs)
-        .join(kept, "_doc", "left_semi")
-        .withColumn("_twin", F.xxhash64("text"))
+        _keyed(docs, text_hash(F.col("text")))
+        .join(kept, KEY, "left_semi")
         .withColumn("_before", F.lag("_twin").over(repeats))
-        .filter("_before is null or _before != _twin")
+        .filter("_before is null")
         .select(docs.columns)
     )
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
-    leaks = _numbered(stored(find_benchmark_passages(docs, read_table(spark, tables_dir, "benchmark")), "leaks"))
-    return _numbered(docs).join(leaks.select("_doc"), "_doc", "left_anti").select(docs.columns)
+    leaks = _keyed(stored(find_benchmark_passages(docs, read_table(spark, tables_dir, "benchmark")), "leaks"), F.col("twin"))
+    return _keyed(docs, text_hash(F.col("text"))).join(leaks.select(KEY), KEY, "left_anti").select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -58,8 +62,10 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the documents of which the mix takes words, and add their number as ``taken``."""
-    taken = _numbered(mix_sources(docs)).groupBy("_doc").agg(F.sum("taken").alias("taken")).filter("taken > 0")
-    return _numbered(docs.drop("taken")).join(taken, "_doc").drop("_doc")
+    # Rows that repeat a document are matched one to one, in the order of their sources.
+    copy = F.row_number().over(Window.partitionBy(KEY).orderBy("source"))
+    taken = _keyed(mix_sources(docs), F.col("twin")).withColumn("_copy", copy).filter("taken > 0").select(*KEY, "_copy", "taken")
+    return _keyed(docs.drop("taken"), text_hash(F.col("text"))).withColumn("_copy", copy).join(taken, [*KEY, "_copy"]).drop(*KEY, "_copy")
 
 
 STAGES = [

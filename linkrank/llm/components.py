@@ -25,7 +25,8 @@ def spread_join(rows: DataFrame, by_key: DataFrame, keys: list[str], turn: str)
 def connected_groups(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest node it is connected with, of all linked nodes.
 
-    ``links`` has the columns ``a`` and ``b``, two different nodes.  Each round hangs larger
+    ``links`` has the columns ``a`` and ``b``, two different nodes of any type that has an
+    order.  Each round hangs larger
     neighbours, then smaller ones, below the smallest neighbour of a node, until every group
     is a star around its smallest node.  The number of rounds grows with the logarithm of the
     group sizes, and each round's links are written to the checkpoint folder.

@@ -27,7 +27,7 @@ def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold passages of the benchmark, with the item and where it stands."""
-    return find_benchmark_passages(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+    return find_benchmark_passages(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark")).drop("twin")
 
 
 def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,4 +82,4 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate links and groups of all documents."""
-    return link_documents(read_table(spark, tables_dir, "documents"))
+    return link_documents(read_table(spark, tables_dir, "documents")).drop("twin")

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.llm.packed import pack, text_slices
+from linkrank.llm.tables import text_hash
 from linkrank.llm.word_hashes import ODD
 
 # Letters in lower case, all white space as spaces.
@@ -119,9 +120,9 @@ def _matches(texts: list[bytes], probes: Probes) -> Iterator[tuple[int, int, int
 
 
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, probe_bytes: int = 96, error_rate: float = 0.08) -> DataFrame:
-    """Benchmark items of which documents hold a passage: ``doc_id, item_id, start, end, edits``.
+    """Benchmark items of which documents hold a passage: ``doc_id, twin, item_id, start, end, edits``.
 
-    One row per document and item, with the bytes from the first to the last probe found and
+    One row per document and item (``twin``, the text's hash, tells documents of one id apart), with the bytes from the first to the last probe found and
     the most edits of a probe.  Case and kind of white space are ignored.  Documents without
     any passage have no row.
 
@@ -132,23 +133,23 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, probe_bytes:
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").filter("text is not null")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = size // BLOCK_BYTES + 1
-    schema = "doc_id long, item_id long, start long, end long, edits long"
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    schema = "doc_id long, twin long, item_id long, start long, end long, edits long"
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_hash(F.col("text")).alias("twin"), "text")
     found = docs.sparkSession.createDataFrame([], schema)
     for block in range(blocks):
         probes = make_probes([tuple(row) for row in items.filter(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()], probe_bytes, error_rate)
         if probes is not None:
             found = found.union(texts.mapInArrow(_searcher(docs.sparkSession.sparkContext.broadcast(probes)), schema))
-    return found.groupBy("doc_id", "item_id").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.max("edits").alias("edits"))
+    return found.groupBy("doc_id", "twin", "item_id").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.max("edits").alias("edits"))
 
 
 def _searcher(shared):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(0).to_pylist()
-            for first, texts in text_slices(batch.column(1)):
-                found = [(ids[first + text], shared.value.items[probe], start, end, edits) for text, probe, start, end, edits in _matches(texts, shared.value)]
+            ids, twins = batch.column(0).to_pylist(), batch.column(1).to_pylist()
+            for first, texts in text_slices(batch.column(2)):
+                found = [(ids[first + text], twins[first + text], shared.value.items[probe], start, end, edits) for text, probe, start, end, edits in _matches(texts, shared.value)]
                 if found:
-                    yield pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in zip(*found)], ["doc_id", "item_id", "start", "end", "edits"])
+                    yield pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in zip(*found)], ["doc_id", "twin", "item_id", "start", "end", "edits"])
 
     return search

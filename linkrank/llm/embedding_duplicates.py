@@ -28,7 +28,7 @@ def _bucket_keys(vectors: np.ndarray, tables: int, projections: int, width: floa
 
 
 def _cosine_links(least: float):
-    def similar(payload: pa.ChunkedArray) -> np.ndarray:
+    def similar(payload: list[pa.Scalar]) -> np.ndarray:
         vectors = [np.frombuffer(value.as_py()) for value in payload]
         linked = np.zeros((len(vectors), len(vectors)), bool)
         for size in {len(v) for v in vectors}:
@@ -53,15 +53,15 @@ def link_embeddings(
 
     Vectors that are null, empty or zero, or hold null or non-finite components, link with
     nothing.  Equal vectors are compared once and all counted.  Vectors of different lengths
-    never link.  Rows with one id are one vector's; a null id stays null and links as others
-    do.  An empty table gives no rows.
+    never link.  Different vectors under one id stay different vectors.  A null id stays null,
+    orders last and links as others do.  An empty table gives no rows.
     """
     usable = F.coalesce(
         F.forall(vector_column, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(vector_column, lambda x: x != 0), F.lit(False)
     )
     number = F.coalesce(F.col(id_column).cast("long"), F.lit(2**63 - 1))
     rows = vectors.select(number.alias("id"), F.when(usable, F.col(vector_column).cast("array<double>")).alias("vector"))
-    rows = rows.select("id", "vector", F.sha2(F.to_json(F.struct("vector")), 256).alias("same"))
+    rows = rows.select("id", "vector", F.sha2(F.to_json(F.struct("vector")), 256).alias("same")).withColumn("twin", F.xxhash64("same"))
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -74,28 +74,34 @@ def link_embeddings(
                 ["item", "twin", "copies", "keys", "payload"],
             )
 
-    distinct = rows.filter("vector is not null").groupBy("same").agg(F.min("id").alias("item"), F.count(F.lit(1)).alias("copies"), F.first("vector").alias("vector"))
+    distinct = rows.filter("vector is not null").groupBy("same").agg(F.min("id").alias("item"), F.first("twin").alias("twin"), F.count(F.lit(1)).alias("copies"), F.first("vector").alias("vector"))
     items = stored(
-        distinct.select("item", F.xxhash64("same").alias("twin"), "copies", "vector").mapInArrow(hashed, "item long, twin long, copies long, keys array<long>, payload binary"), "vectors"
+        distinct.select("item", "twin", "copies", "vector").mapInArrow(hashed, "item long, twin long, copies long, keys array<long>, payload binary"), "vectors"
     )
     links = stored(link_similar(items.drop("payload"), items.select("item", "twin", "payload"), _cosine_links(least)), "vector-links")
-    return with_groups(rows.select("id", F.when(F.col("vector").isNotNull(), F.col("same")).alias("same")), links).select(
+    return with_groups(rows.select("id", "twin", F.when(F.col("vector").isNotNull(), F.col("same")).alias("same")), links).select(
         F.when(F.col("id") != 2**63 - 1, F.col("id")).alias(id_column), "n_links",
-        F.when(F.col("component") != 2**63 - 1, F.col("component")).alias("component_id"), (F.col("id") == F.col("component")).alias("kept"),
+        F.when(F.col("component") != 2**63 - 1, F.col("component")).alias("component_id"), "kept",
     )
 
 
 def with_groups(rows: DataFrame, links: DataFrame) -> DataFrame:
-    """``id``, ``n_links`` and ``component`` of each row, from the links between items.
+    """``id``, ``twin``, ``n_links``, ``component`` and ``kept`` of each row, from the links between items.
 
-    ``rows`` has ``id`` and ``same``; rows with an equal ``same`` are copies, of which the
-    smallest id is the item.  A row with a null ``same`` has no links.
+    ``rows`` has ``id``, ``twin`` (tells different contents of one id apart) and ``same``; rows
+    with an equal ``same`` are copies, of which the smallest id is the item.  A row with a null
+    ``same`` has no links.  ``component`` is the smallest id of the row's group, and ``kept``
+    says that the row is the group's first by id and twin.
     """
-    copies = rows.filter("same is not null").groupBy("same").agg(F.min("id").alias("item"), F.count(F.lit(1)).alias("copies"))
-    groups = connected_groups(links.filter("item != first").select(F.col("item").alias("a"), F.col("first").alias("b")))
+    node = lambda number, twin: F.struct(F.col(number).alias("id"), F.col(twin).alias("twin"))
+    copies = rows.filter("same is not null").groupBy("same").agg(F.min("id").alias("item"), F.first("twin").alias("twin"), F.count(F.lit(1)).alias("copies"))
+    groups = connected_groups(links.filter("item != first or twin != first_twin").select(node("item", "twin").alias("a"), node("first", "first_twin").alias("b")))
     per_item = (
-        copies.join(links.groupBy("item").agg(F.sum("links").alias("links")), "item", "left")
-        .join(groups.withColumnRenamed("node", "item"), "item", "left")
-        .select("same", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "item").alias("component"))
+        copies.join(links.groupBy("item", "twin").agg(F.sum("links").alias("links")), ["item", "twin"], "left")
+        .join(groups.select(F.col("node.id").alias("item"), F.col("node.twin").alias("twin"), "component"), ["item", "twin"], "left")
+        .select("same", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", node("item", "twin")).alias("component"))
+    )
+    first = F.coalesce("component", node("id", "twin"))
+    return rows.join(per_item, "same", "left").select(
+        "id", "twin", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), first.id.alias("component"), (first == node("id", "twin")).alias("kept")
     )
-    return rows.join(per_item, "same", "left").select("id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component", "id").alias("component"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkrank.llm.tables import WORD, stored
+from linkrank.llm.tables import WORD, stored, text_hash
 
 
 def word_count(text: F.Column) -> F.Column:
@@ -91,7 +91,8 @@ def mix_sources(
 ) -> DataFrame:
     """Words that a mix of all sources takes from each document.
 
-    Returns one row per row of ``docs``: ``doc_id, source, size, source_size, target, taken``.
+    Returns one row per row of ``docs``: ``doc_id, twin, source, size, source_size, target,
+    taken``, where ``twin``, the text's hash, tells documents of one id apart.
     ``taken`` counts repeats; a document's words are taken whole ``taken / size`` times, but
     for the two documents per shard in which a run of blocks starts or ends.
 
@@ -99,7 +100,7 @@ def mix_sources(
     own; repeated rows count as documents of their own; an empty table gives no rows.
     """
     sized = stored(
-        docs.select(F.col("doc_id").cast("long").alias("doc_id"), "source", word_count(F.col("text")).alias("size")), "sizes"
+        docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_hash(F.col("text")).alias("twin"), "source", word_count(F.col("text")).alias("size")), "sizes"
     )
     by_source = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     weighed = cyclic_weights(by_source, weights).withColumnRenamed("source", "weighed_source")
@@ -109,7 +110,7 @@ def mix_sources(
     targets = stored(targets, "targets").withColumnRenamed("source", "target_source")
 
     placed = sized.join(targets, F.col("source").eqNullSafe(F.col("target_source"))).select(
-        "doc_id", "source", "size", "source_size", "target",
+        "doc_id", "twin", "source", "size", "source_size", "target",
         F.xxhash64(F.lit(seed), "doc_id", "size").alias("turn"),
         F.pmod(F.xxhash64(F.lit(seed + 1), "doc_id"), F.col("shards")).alias("shard"),
     )
@@ -147,13 +148,13 @@ def mix_sources(
         ),
         "quotas",
     )
-    order = Window.partitionBy("source", "shard").orderBy("turn", "doc_id", "size")
+    order = Window.partitionBy("source", "shard").orderBy("turn", "doc_id", "size", "twin")
     overlap = lambda low, high: F.greatest(F.lit(0), F.least(F.col("to"), high) - F.greatest(F.col("to") - F.col("size"), low))
     return (
         placed.withColumn("to", F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0)))
         .join(runs, F.col("source").eqNullSafe(F.col("run_source")) & (F.col("shard") == F.col("run_shard")))
         .select(
-            "doc_id", "source", "size", "source_size", "target",
+            "doc_id", "twin", "source", "size", "source_size", "target",
             (
                 F.col("times") * F.col("size")
                 + overlap(F.col("run_from"), F.col("run_to"))

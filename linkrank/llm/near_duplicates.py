@@ -49,7 +49,7 @@ def signature_prefixes(shingles: np.ndarray, bounds: np.ndarray, trees: int, len
 
 
 def _jaccard_links(least: float, words: int):
-    def similar(payload: pa.ChunkedArray) -> np.ndarray:
+    def similar(payload: list[pa.Scalar]) -> np.ndarray:
         values, bounds = shingles_of([(text.as_py() or "").encode() for text in payload], words)
         sizes = np.diff(bounds)
         owner = np.repeat(np.arange(len(sizes)), sizes)
@@ -75,16 +75,16 @@ def _jaccard_links(least: float, words: int):
 def link_documents(
     docs: DataFrame, least: float = 0.8, words: int = 5, trees: int = 16, longest: int = 12, recall: float = 0.99, seed: int = 0,
 ) -> DataFrame:
-    """Each document's near duplicates and its group: ``doc_id, n_links, class_id, kept``.
+    """Each document's near duplicates and its group: ``doc_id, twin, n_links, class_id, kept``.
 
     Two documents are linked if the sets of their runs of ``words`` words have a Jaccard
     similarity of ``least`` or more; ``n_links`` counts all linked documents, copies included.
-    ``class_id`` is the smallest id that links lead to, and ``kept`` says that it is the
-    document's own, so that one document of each group is kept.
+    ``class_id`` is the smallest id that links lead to, and ``kept`` says that the document is
+    the first of its group, so that one document of each group is kept.
 
     A text with fewer words counts as one run; null texts and texts without words link with
-    nothing.  Rows with one id are one document's.  A null id stays null and orders last.  An
-    empty table gives no rows.
+    nothing.  Different texts under one id, told apart by the text's hash ``twin``, stay
+    different documents.  A null id stays null and orders last.  An empty table gives no rows.
     """
     length = prefix_length(trees, longest, least, recall)
     keyed = keyed_documents(docs)
@@ -106,7 +106,7 @@ def link_documents(
     )
     texts = keyed.select(F.col("doc").alias("item"), "twin", F.col("text").alias("payload"))
     links = stored(link_similar(items, texts, _jaccard_links(least, words)), "document-links")
-    rows = signatures.select(F.col("doc").alias("id"), F.when(F.col("keys").isNotNull(), F.col("same")).alias("same"))
+    rows = signatures.select(F.col("doc").alias("id"), "twin", F.when(F.col("keys").isNotNull(), F.col("same")).alias("same"))
     return with_groups(rows, links).select(
-        original_id(F.col("id")).alias("doc_id"), "n_links", original_id(F.col("component")).alias("class_id"), (F.col("id") == F.col("component")).alias("kept")
+        original_id(F.col("id")).alias("doc_id"), "twin", "n_links", original_id(F.col("component")).alias("class_id"), "kept"
     )

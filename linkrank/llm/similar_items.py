@@ -41,29 +41,35 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def _block_links(block: pa.Table, similar: Callable[[pa.ChunkedArray], np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Items with links in the block, their numbers of linked rows, and their group's first item."""
-    items, part, copies = (block.column(name).to_numpy() for name in ("item", "part", "copies"))
-    keys = np.array(block.column("keys").to_pylist())
+def _block_links(block: pa.Table, similar: Callable[[list[pa.Scalar]], np.ndarray]) -> tuple[np.ndarray, ...]:
+    """Items with links in the block, their numbers of linked rows, and their group's first item.
+
+    An item is its number and its twin; one that stands in several rows counts once.
+    """
+    names = np.stack([block.column(name).to_numpy() for name in ("item", "twin")], 1)
+    names, at = np.unique(names, axis=0, return_index=True)
+    part, copies = (block.column(name).to_numpy()[at] for name in ("part", "copies"))
+    keys = np.array(block.column("keys").to_pylist())[at]
     table, one, other = (block.column(name)[0].as_py() for name in ("table", "one", "other"))
-    linked = similar(block.column("payload")) & (items[:, None] != items)
+    payload = block.column("payload")
+    linked = similar([payload[i] for i in at.tolist()]) & ~np.eye(len(at), dtype=bool)
     if one != other:
         linked &= part[:, None] != part
     for earlier in range(table):
         linked &= keys[:, earlier][:, None] != keys[:, earlier]
     touched = linked.any(1)
-    linked, items = linked[touched][:, touched], items[touched]
-    first = items.copy()
-    while len(items):
-        lower = np.minimum(first, np.where(linked, first, np.iinfo(np.int64).max).min(1))
+    linked, names = linked[touched][:, touched], names[touched]
+    first = np.arange(len(names))
+    while len(names):
+        lower = np.minimum(first, np.where(linked, first, len(names)).min(1))
         if (lower == first).all():
             break
         first = lower
-    return items, linked @ copies[touched].astype(np.int64), first
+    return *names.T, linked @ copies[touched].astype(np.int64), *names[first].T
 
 
-def link_similar(items: DataFrame, payloads: DataFrame, similar: Callable[[pa.ChunkedArray], np.ndarray]) -> DataFrame:
-    """Links found between items: ``item, links, first``, with several rows per item.
+def link_similar(items: DataFrame, payloads: DataFrame, similar: Callable[[list[pa.Scalar]], np.ndarray]) -> DataFrame:
+    """Links found between items: ``item, twin, links, first, first_twin``, with several rows per item.
 
     ``items`` has ``item`` (long), ``twin`` (long, tells items of one number apart), ``copies``
     (rows that the item stands for) and ``keys`` (one bucket per table); ``payloads`` has
@@ -94,6 +100,6 @@ def link_similar(items: DataFrame, payloads: DataFrame, similar: Callable[[pa.Ch
         for block in _blocks(batches):
             columns = _block_links(block, similar)
             if len(columns[0]):
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["item", "links", "first"])
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["item", "twin", "links", "first", "first_twin"])
 
-    return loaded.repartition(*BLOCK).sortWithinPartitions(*BLOCK).mapInArrow(linked, "item long, links long, first long")
+    return loaded.repartition(*BLOCK).sortWithinPartitions(*BLOCK).mapInArrow(linked, "item long, twin long, links long, first long, first_twin long")

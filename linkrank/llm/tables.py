@@ -24,6 +24,11 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return ScratchTables(df.sparkSession, label).put(df)
 
 
+def text_hash(text: F.Column) -> F.Column:
+    """Number that tells texts of documents with one ``doc_id`` apart; null counts as empty."""
+    return F.xxhash64(F.coalesce(text, F.lit("")))
+
+
 def keyed_documents(docs: DataFrame) -> DataFrame:
     """``doc``, ``twin`` and ``text`` of each document, without nulls.
 
@@ -34,7 +39,7 @@ def keyed_documents(docs: DataFrame) -> DataFrame:
     text = F.coalesce(F.col("text"), F.lit(""))
     return docs.select(
         F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("doc"),
-        F.xxhash64(text).alias("twin"),
+        text_hash(text).alias("twin"),
         text.alias("text"),
     )
 
