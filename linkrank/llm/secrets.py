@@ -26,12 +26,22 @@ class Rule:
     least: int = 1
 
 
+# A private key goes on to its END line.  Where that is missing, as in a text that was cut off,
+# it goes on over header fields and long lines of base64 and the shorter one after them.  Line
+# breaks may be written as \n.  Possessive repeats keep long keys from exhausting the stack.
+KEY_HEADER = r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----"
+KEY_BREAK = r"(?:\s|\\[nr])"
+KEY_BODY = (
+    r"(?:(?:(?!-----BEGIN )[\s\S])*?-----END [A-Z ]{0,30}PRIVATE KEY-----"
+    rf"|(?:{KEY_BREAK}*+(?:Proc-Type|DEK-Info):[^\r\n\\]*+)*+(?:{KEY_BREAK}*+[A-Za-z0-9+/=]{{40,}}+)*+(?:{KEY_BREAK}*+[A-Za-z0-9+/=]++)?+)"
+)
+
 RULES = (
     Rule("assign", r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     Rule("access", r"AKIA[A-Z0-9]+", 0, 20),
     # Greedy matches of [0-9a-f]+ are whole runs, so asking for 24 finds the same long ones.
     Rule("hex", r"[0-9a-f]{24,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----"),
+    Rule("private_key", KEY_HEADER + KEY_BODY),
     Rule("github", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("slack", r"xox[abeprs]-[A-Za-z0-9-]{10,}"),
     Rule("google", r"AIza[0-9A-Za-z_-]{35}"),
