@@ -58,11 +58,15 @@ class ContextTree:
 
 def learn_languages(labelled: DataFrame, max_documents: int = 20_000) -> dict[str, ContextTree]:
     """Context trees by language, from ``text`` and ``lang`` of at most about ``max_documents``
-    rows chosen by a hash of the text, which bounds the model at any table size.
+    rows of each language, which bounds the model at any table size.
+
+    Rows are chosen by a hash of the text.  The text of lowest hash is always among them, so
+    every language with labelled text is learned, however rare it is.
     """
-    usable = labelled.select("text", "lang").filter("text is not null and lang is not null")
-    share = max(1, usable.count())
-    sample = usable.filter(F.pmod(F.xxhash64("text"), F.lit(share)) < max_documents)
+    usable = labelled.filter("text != '' and lang is not null").select("text", "lang", F.xxhash64("text").alias("turn"))
+    sizes = usable.groupBy("lang").agg(F.count(F.lit(1)).alias("size"), F.min("turn").alias("lowest"))
+    chosen = (F.pmod("turn", "size") < max_documents) | (F.col("turn") == F.col("lowest"))
+    sample = usable.join(F.broadcast(sizes), "lang").filter(chosen).select("text", "lang")
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
