@@ -52,14 +52,14 @@ class Probes:
     filter: np.ndarray
 
 
-def make_probes(items: list[tuple[int, str]], size: int, error_rate: float) -> Probes | None:
-    """Probes of ``size`` bytes, each beginning in the middle of the one before; the last one
-    ends with its text.  Texts of fewer than two q-grams' length are left out.
+def make_probes(items: list[tuple[int, str]], size: int, step: int, error_rate: float) -> Probes | None:
+    """Probes of ``size`` bytes that begin every ``step`` bytes; the last one ends with its text.
+    Texts of fewer than two q-grams' length are left out.
     """
     found = []
     for item, text in items:
         data = (text or "").encode().translate(PLAIN).strip()
-        starts = [*range(0, max(1, len(data) - size), size // 2), max(0, len(data) - size)]
+        starts = [*range(0, max(1, len(data) - size), step), max(0, len(data) - size)]
         found += [(item, data[a : a + size]) for a in sorted(set(starts)) if len(data) >= 2 * Q]
     if not found:
         return None
@@ -119,13 +119,17 @@ def _matches(texts: list[bytes], probes: Probes) -> Iterator[tuple[int, int, int
             yield text, which, max(0, low + end - int(sizes[which]) - int(starts[text])), low + end - int(starts[text]), edits
 
 
-def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, probe_bytes: int = 96, error_rate: float = 0.08) -> DataFrame:
+def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, probe_bytes: int = 64, error_rate: float = 0.08, shortest: int = 96) -> DataFrame:
     """Benchmark items of which documents hold a passage: ``doc_id, twin, item_id, start, end, edits``.
 
     One row per document and item (``twin``, the text's hash, tells documents of one id apart), with the bytes from the first to the last probe found and
     the most edits of a probe.  Case and kind of white space are ignored.  Documents without
     any passage have no row.
 
+    A verbatim passage of ``shortest`` bytes or more is always found, wherever in its item it
+    starts, as is a whole item of any length from 16 bytes.  Shorter passages are found if they
+    hold one of the probes of ``probe_bytes``, which may not be longer than ``shortest``.
+
     The benchmark is worked on in blocks of bounded size, each broadcast and compared with all
     documents.  Null and empty texts on either side, and items of fewer than 16 bytes, match
     nothing.  Repeated rows give one result; a null id stays null; an empty table gives no rows.
@@ -137,7 +141,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, probe_bytes:
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_hash(F.col("text")).alias("twin"), "text")
     found = docs.sparkSession.createDataFrame([], schema)
     for block in range(blocks):
-        probes = make_probes([tuple(row) for row in items.filter(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()], probe_bytes, error_rate)
+        probes = make_probes([tuple(row) for row in items.filter(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()], probe_bytes, shortest - probe_bytes + 1, error_rate)
         if probes is not None:
             found = found.union(texts.mapInArrow(_searcher(docs.sparkSession.sparkContext.broadcast(probes)), schema))
     return found.groupBy("doc_id", "twin", "item_id").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.max("edits").alias("edits"))
