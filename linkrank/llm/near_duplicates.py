@@ -1,9 +1,9 @@
-"""Near-duplicate texts by an LSH forest over MinHash signatures.
+"""Near-duplicate texts by MinHash banding.
 
-Each tree of the forest is a trie over a signature of its own, and texts meet where their
-signatures share a prefix.  Matching starts from the whole signature and shortens the prefix
-until a pair at the least similarity meets in some tree with the wanted probability.  Texts
-that meet are compared by the exact Jaccard similarity of their word n-grams.
+Each band is a hash of a few minima of the text's word n-grams, and texts meet where a band is
+equal.  All bands have the same length, the longest at which a pair at the least similarity
+meets in some band with the wanted probability; it follows from the settings, not from the
+data.  Texts that meet are compared by the exact Jaccard similarity of their word n-grams.
 """
 
 from __future__ import annotations
@@ -22,21 +22,21 @@ from linkrank.llm.tables import keyed_documents, original_id, stored
 from linkrank.llm.word_hashes import mixed, shingles_of
 
 
-def prefix_length(trees: int, longest: int, least: float, recall: float) -> int:
-    """Longest prefix at which a pair of similarity ``least`` meets with probability ``recall``."""
+def band_length(bands: int, longest: int, least: float, recall: float) -> int:
+    """Longest band at which a pair of similarity ``least`` meets with probability ``recall``."""
     length = longest
-    while length > 1 and 1 - (1 - least**length) ** trees < recall:
+    while length > 1 and 1 - (1 - least**length) ** bands < recall:
         length -= 1
     return length
 
 
-def signature_prefixes(shingles: np.ndarray, bounds: np.ndarray, trees: int, length: int, seed: int) -> np.ndarray:
-    """One key per text and tree: a hash of the first ``length`` minima of the tree's signature."""
+def band_keys(shingles: np.ndarray, bounds: np.ndarray, bands: int, length: int, seed: int) -> np.ndarray:
+    """One key per text and band: a hash of the band's ``length`` minima."""
     random = np.random.default_rng(seed)
     filled = np.flatnonzero(np.diff(bounds))
     short = (shingles >> np.uint64(32)).astype(np.uint32)
-    keys = np.zeros((len(bounds) - 1, trees), np.uint64)
-    for tree in range(trees):
+    keys = np.zeros((len(bounds) - 1, bands), np.uint64)
+    for band in range(bands):
         total = np.zeros(len(filled), np.uint64)
         for _ in range(length):
             factor, shift = (np.uint32(x) for x in random.integers(1 << 31, size=2))
@@ -44,7 +44,7 @@ def signature_prefixes(shingles: np.ndarray, bounds: np.ndarray, trees: int, len
             turned ^= turned >> np.uint32(15)
             turned *= np.uint32(0x2C1B3C6D)
             total = mixed(total + np.minimum.reduceat(turned, bounds[filled]).astype(np.uint64) + np.uint64(1))
-        keys[filled, tree] = total
+        keys[filled, band] = total
     return keys.view(np.int64)
 
 
@@ -73,7 +73,7 @@ def _jaccard_links(least: float, words: int):
 
 
 def link_documents(
-    docs: DataFrame, least: float = 0.8, words: int = 5, trees: int = 16, longest: int = 12, recall: float = 0.99, seed: int = 0,
+    docs: DataFrame, least: float = 0.8, words: int = 5, bands: int = 16, longest: int = 12, recall: float = 0.99, seed: int = 0,
 ) -> DataFrame:
     """Each document's near duplicates and its group: ``doc_id, twin, n_links, class_id, kept``.
 
@@ -86,14 +86,14 @@ def link_documents(
     nothing.  Different texts under one id, told apart by the text's hash ``twin``, stay
     different documents.  A null id stays null and orders last.  An empty table gives no rows.
     """
-    length = prefix_length(trees, longest, least, recall)
+    length = band_length(bands, longest, least, recall)
     keyed = keyed_documents(docs)
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, texts in text_slices(batch.column("text")):
                 shingles, bounds = shingles_of(texts, words)
-                keys = signature_prefixes(shingles, bounds, trees, length, seed)
+                keys = band_keys(shingles, bounds, bands, length, seed)
                 of_texts = [k.tolist() if n else None for k, n in zip(keys, np.diff(bounds))]
                 part = batch.slice(first, len(texts))
                 yield pa.RecordBatch.from_arrays([*(part.column(c) for c in ("doc", "twin", "same")), pa.array(of_texts, pa.list_(pa.int64()))], ["doc", "twin", "same", "keys"])
