@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from linkrank.llm.decontamination import find_benchmark_passages
 from linkrank.llm.embedding_duplicates import link_embeddings
+from linkrank.llm.exact_copies import group_copies
 from linkrank.llm.language import identify_languages, learn_languages
 from linkrank.llm.mixing import mix_sources
 from linkrank.llm.near_duplicates import link_documents
@@ -83,3 +84,8 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate links and groups of all documents."""
     return link_documents(read_table(spark, tables_dir, "documents")).drop("twin")
+
+
+def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents with the same text but for the case of A-Z, and which row of each stays."""
+    return group_copies(read_table(spark, tables_dir, "documents"))
