@@ -52,14 +52,15 @@ def apportion(units: DataFrame, group: list[str], unit: str) -> DataFrame:
 
     A unit's successive quotients are ``votes / 1, votes / 3, votes / 5, ...``; the highest
     ones of the group win a seat each, ties by ``unit``, and no unit gets more than ``most``.
-    With m units and S seats the last winning quotient lies between V / (2S + m) and
-    V / (2S - m), V being all votes, so only the few quotients in that range are ranked.
+    With m units and S seats the last winning quotient lies between 2V / (2S + m) and
+    2V / (2S - m), V being all votes, so only the few quotients in that range are ranked.  With
+    no more than m / 2 seats there is no such upper limit, and no seat is sure beforehand.
     """
     whole = Window.partitionBy(*group)
     seats_at = lambda divisor: F.floor(F.col("votes") / divisor + 0.5)
     doubled, votes, members = 2.0 * F.col("seats"), F.sum("votes").over(whole), F.count(F.lit(1)).over(whole)
     ranged = (
-        units.withColumn("high", 2.0 * votes / (doubled - members))
+        units.withColumn("high", F.try_divide(2.0 * votes, doubled - members))
         .withColumn("low", 2.0 * votes / (doubled + members))
         .withColumn("sure", F.when((F.col("high") > 0) & (F.col("votes") > 0), F.greatest(F.lit(0), seats_at(F.col("high")) - 1)).otherwise(0).cast("long"))
         .withColumn("sure", F.least("sure", "most"))
