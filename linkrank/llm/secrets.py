@@ -8,6 +8,7 @@ the work on documents is done by built-in Spark functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -71,6 +72,42 @@ def candidate_rules(docs: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
     )
 
 
+def _once(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value computed once, however often lambdas in the body use it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _in_blocks(items: Column) -> Column:
+    """An array cut into about as many runs as each run has items."""
+
+    def cut(whole: Column) -> Column:
+        size = F.greatest(F.lit(1), F.ceil(F.sqrt(F.size(whole)))).cast("int")
+        starts = F.when(F.size(whole) > 0, F.sequence(F.lit(1), F.size(whole), size)).otherwise(F.array().cast("array<int>"))
+        return _once(size, lambda size: F.transform(starts, lambda start: F.slice(whole, start, size)))
+
+    return _once(items, cut)
+
+
+def _running(items: Column, after: Callable[[Column, Column], Column], result: Callable[[Column, Column], Column], kind: str) -> Column:
+    """``result(at, item)``, of type ``kind``, for each item, ``at`` being 0 at first and then ``after(at, item)``.
+
+    Adding to an array copies it, so results are gathered block by block: the work on n items
+    grows with n to the power of 1.5 and not with its square.
+    """
+    none = F.array().cast(f"array<{kind}>")
+    block_of = lambda at, block: F.aggregate(
+        block,
+        F.struct(at.alias("at"), none.alias("results")),
+        lambda state, item: F.struct(after(state["at"], item).alias("at"), F.concat(state["results"], F.array(result(state["at"], item))).alias("results")),
+    )
+    blocks = F.aggregate(
+        _in_blocks(items),
+        F.array(F.struct(F.lit(0).alias("at"), none.alias("results"))),
+        lambda done, block: F.concat(done, F.array(block_of(F.element_at(done, -1)["at"], block))),
+    )
+    return F.flatten(F.transform(blocks, lambda block: block["results"]))
+
+
 def _spans(text: Column, rule: Rule, place: int) -> Column:
     """Start, place of the rule, end and kind of the rule's matches, in code points.
 
@@ -80,20 +117,17 @@ def _spans(text: Column, rule: Rule, place: int) -> Column:
     pieces = F.zip_with(
         F.split(text, rule.pattern, -1),
         F.zip_with(F.regexp_extract_all(text, pattern, F.lit(0)), F.regexp_extract_all(text, pattern, F.lit(rule.group)), lambda whole, part: F.struct(F.length(whole).alias("size"), F.length(part).alias("part"))),
-        lambda between, match: F.struct(F.length(between).alias("gap"), match.size.alias("size"), match.part.alias("part")),
-    )
-    none = F.array().cast("array<struct<start:int,place:int,end:int,kind:string>>")
-    span = lambda state, piece: F.struct(
-        (state.at + piece.gap).alias("start"), F.lit(place).alias("place"), (state.at + piece.gap + piece["size"]).alias("end"), F.lit(rule.kind).alias("kind")
+        lambda between, match: F.struct(F.length(between).alias("gap"), F.coalesce(match["size"], F.lit(0)).alias("size"), match["part"].alias("part")),
     )
-    return F.aggregate(
+    found = _running(
         pieces,
-        F.struct(F.lit(0).alias("at"), none.alias("spans")),
-        lambda state, piece: F.struct(
-            (state.at + piece.gap + F.coalesce(piece["size"], F.lit(0))).alias("at"),
-            F.when(piece.part >= rule.least, F.concat(state.spans, F.array(span(state, piece)))).otherwise(state.spans).alias("spans"),
-        ),
-        lambda state: state.spans,
+        lambda at, piece: at + piece["gap"] + piece["size"],
+        lambda at, piece: F.struct((at + piece["gap"]).alias("start"), (at + piece["gap"] + piece["size"]).alias("end"), piece["part"].alias("part")),
+        "struct<start:int,end:int,part:int>",
+    )
+    return F.transform(
+        F.filter(found, lambda match: match["part"] >= rule.least),
+        lambda match: F.struct(match["start"].alias("start"), F.lit(place).alias("place"), match["end"].alias("end"), F.lit(rule.kind).alias("kind")),
     )
 
 
@@ -122,13 +156,21 @@ def described(spans: Column) -> Column:
 
 
 def redacted(text: Column, spans: Column, label: str = "[SECRET]") -> Column:
-    """The text with each stretch that spans cover replaced by ``label``."""
-    state = F.aggregate(
-        spans,
-        F.struct(F.lit(0).alias("at"), F.lit("").alias("out")),
-        lambda state, s: F.struct(
-            F.greatest(state.at, s.end).alias("at"),
-            F.when(s.start < state.at, state.out).otherwise(F.concat(state.out, F.substring(text, state.at + 1, s.start - state.at), F.lit(label))).alias("out"),
+    """The text with each stretch that spans, sorted by start, cover replaced by ``label``."""
+    gaps = F.filter(
+        _running(
+            spans,
+            lambda at, span: F.greatest(at, span["end"]),
+            lambda at, span: F.struct(at.alias("start"), span["start"].alias("end")),
+            "struct<start:int,end:int>",
         ),
+        lambda gap: gap["start"] <= gap["end"],
+    )
+    # A block of gaps first takes its part of the text, so that no gap is counted from the text's start.
+    within = lambda block: _once(
+        F.substring(text, block[0]["start"] + 1, F.element_at(block, -1)["end"] - block[0]["start"]),
+        lambda part: F.transform(block, lambda gap: F.substring(part, gap["start"] - block[0]["start"] + 1, gap["end"] - gap["start"])),
     )
-    return F.when(F.size(spans) > 0, F.concat(state.out, F.substring(text, state.at + 1, F.length(text)))).otherwise(text)
+    kept = F.flatten(F.transform(_in_blocks(gaps), within))
+    rest = F.substring(text, F.array_max(F.transform(spans, lambda span: span["end"])) + 1, F.length(text))
+    return F.when(F.size(spans) > 0, F.array_join(F.concat(kept, F.array(rest)), label)).otherwise(text)
