@@ -3,8 +3,10 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
+from linkrank.llm.tables import stored
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -46,3 +48,17 @@ def test_mix_takes_words_of_each_document_by_itself(spark, texts):
     mixed = corpus_pipeline.mix_to_weights(spark, docs, "")
     assert [row.taken for row in mixed.collect()] == [100] * 5
     assert mixed.columns == [*docs.columns, "taken"]
+
+
+def test_other_columns_come_through_all_stages(spark, texts, tmp_path):
+    names = ["spans", "kept", "bad", "_doc", "_twin", "_before", "_copy", "row", "item", "A.b"]
+    given = _docs(spark, texts, [(1, "one"), (2, "two"), (3, "three"), (3, "three"), (None, "four")])
+    for place, name in enumerate(names):
+        given = given.withColumn(name, F.concat(F.lit(f"{place} "), F.substring("text", 1, 20)))
+    spark.createDataFrame([], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    docs = given
+    for name, stage in corpus_pipeline.STAGES:
+        docs = stored(stage(spark, docs, str(tmp_path)), name)
+        assert docs.columns == given.columns + ["taken"] * (name == "mixing")
+        assert docs.drop("taken").exceptAll(given).isEmpty() and docs.count() >= 4, name
