@@ -24,8 +24,10 @@ Physical plan of one step (``_advance``):
   which are broadcast up to a checked number of graphs (see :func:`linkrank.session.join_per_graph`).
 
 The state is checkpointed every ``DURABLE_EVERY`` steps, which cuts its lineage; a lost executor
-costs the steps since then at most.  Graphs that stop leave the loop: their ranks are written,
-and ``P`` is kept without them.
+costs the steps since then at most.  As checkpointed rows don't tell how they are partitioned, they
+are dealt out and kept in memory once more, so that the joins of the next step need not do it.
+``P`` and the state hold the graphs of ``params`` only.  Graphs that stop leave the loop: their
+ranks are written, and ``P`` is kept without them.
 """
 
 from __future__ import annotations
@@ -47,7 +49,7 @@ MAX_ITER = 100
 TOL = 1e-6
 CHECK_EVERY = 3
 
-# Steps between two checkpoints of the state.
+# Steps between two checkpoints of the state.  Each names its predecessor twice, so plans double with every step.
 DURABLE_EVERY = 3
 
 # share is the part of the teleporting rank that a node receives.
@@ -313,7 +315,11 @@ def run_pagerank(
     The returned DataFrames read tables written under the session's checkpoint folder.
     """
     spark = edges.sparkSession
-    prepared = prepare_graph(edges, nodes_set)
+    asked = ScratchTables(spark, "graphs").put(params.select("graph_id").distinct())
+    count = asked.count()
+    prepared = prepare_graph(
+        join_per_graph(edges, asked, count, "left_semi"), join_per_graph(nodes_set, asked, count, "left_semi")
+    )
     try:
         return _iterate(
             spark, prepared, params, start, shares, keep_snapshots, save_dir, save_every, stop_after
@@ -322,6 +328,17 @@ def run_pagerank(
         prepared.release()
 
 
+def _resident(state: DataFrame) -> DataFrame:
+    """The state, checkpointed and then kept in memory in the partitioning of the products.
+
+    Counted now: rows in memory report their partitioning to later joins only once they are there.
+    """
+    parts = shuffle_partitions(state.sparkSession)
+    kept = reliable_checkpoint(state).repartition(parts, "graph_id", "id").persist(StorageLevel.MEMORY_AND_DISK)
+    kept.count()
+    return kept
+
+
 def _stop_rules(params: DataFrame) -> list[tuple[int, int, bool]]:
     """Distinct ``(check_every, max_iter, has_tol)`` among running graphs.
 
@@ -352,13 +369,13 @@ def _iterate(
     if prog is None:
         graphs = scratch.put(params.join(prepared.sizes, "graph_id").select(*PARAM_COLUMNS))
         prog = _Progress(0, start_state(prepared, graphs, start, shares), graphs)
-    state = reliable_checkpoint(prog.state.repartition(shuffle_partitions(spark), "graph_id", "id"))
+    state = _resident(prog.state)
     running, finished = prog.params, prog.finished
     graph_count = active = running.count()
     rules = _stop_rules(running)
     matrix = prepared.matrix.of_graphs(running, graph_count) if prog.step else prepared.matrix
     held = scratch.put(_held_by_dangling(state))
-    k, trace, snapshots, in_memory = prog.step, [*prog.trace], [], []
+    k, trace, snapshots, in_memory = prog.step, [*prog.trace], [], [state]
 
     while active and (stop_after is None or k < stop_after):
         k += 1
@@ -389,9 +406,10 @@ def _iterate(
             state = join_per_graph(state, running.select("graph_id"), graph_count, "left_semi")
             active -= stopped
         if active and (stopped or k % DURABLE_EVERY == 0):
-            state = reliable_checkpoint(state)
+            state = _resident(state)
             while in_memory:
                 in_memory.pop().unpersist()
+            in_memory.append(state)
         if active and stopped:
             rules = _stop_rules(running)
             if matrix is not prepared.matrix:

@@ -41,9 +41,8 @@ def rank_edge_files(
     run.ranks.write.mode("overwrite").partitionBy("graph_id").parquet(f"{out_dir}/ranks")
     run.trace.write.mode("overwrite").parquet(f"{out_dir}/trace")
     return TextRanking(
-        ranks=spark.read.parquet(f"{out_dir}/ranks").select(
-            F.col("graph_id").cast("bigint"), "id", "rank", "iterations"
-        ),
+        # Without any valid graph there is no file to take the schema from.
+        ranks=spark.read.schema(run.ranks.schema).parquet(f"{out_dir}/ranks").select(run.ranks.columns),
         trace=spark.read.parquet(f"{out_dir}/trace"),
         rejected_graphs=spark.read.parquet(f"{out_dir}/rejected_graphs"),
         quarantine=ingest.quarantine,

@@ -49,7 +49,7 @@ def test_changed_tables_are_read_again(spark, tables_dir, tmp_path):
     folder = tmp_path / "tables"
     folder.mkdir()
     for name in ("edge_lines", "nodes", "graphs", "cell_updates"):
-        shutil.copy(f"{tables_dir}/{name}.parquet", folder)
+        shutil.copyfile(f"{tables_dir}/{name}.parquet", folder / f"{name}.parquet")
     before = jobs.initial_ranks(spark, str(folder)).count()
     kept = spark.read.parquet(f"{tables_dir}/nodes.parquet").filter("graph_id <= 2").toPandas()
     kept.to_parquet(folder / "nodes.parquet", coerce_timestamps="us")
@@ -65,3 +65,9 @@ def test_a_repeated_commit_may_read_what_it_replaces(spark, tmp_path):
     assert sorted(r.id for r in versions.latest().collect()) == list(range(7))
     versions.latest().write.parquet(str(tmp_path / "table" / "version-unfinished"))
     assert versions.latest().count() == 7
+
+
+def test_an_empty_partitioned_version_can_be_read(spark, tmp_path):
+    versions = Versions(spark, str(tmp_path / "table"))
+    versions.commit(spark.range(0).selectExpr("id as graph_id", "id"), 0, partition_by=["graph_id"])
+    assert versions.latest().count() == 0 and sorted(versions.latest().columns) == ["graph_id", "id"]

@@ -101,3 +101,34 @@ def test_supply_ranks(spark, tables_dir):
     cells = [(part, parts + supplier, quantity) for (part, supplier), quantity in sums.items()]
     expected = _ranks(cells, found["id"].tolist())
     assert sum(abs(expected[i] - r) for i, r in zip(found["id"], found["rank"])) < 1e-5
+
+
+def test_a_step_shuffles_contributions_only(spark, monkeypatch):
+    nodes = spark.range(400).selectExpr("id % 2 as graph_id", "id")
+    edges = nodes.selectExpr("graph_id", "id as src", "(id * 7 + 2) % 400 as dst", "1D as weight")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        prepared = R.prepare_graph(edges, nodes)
+        graphs = R.rank_params(nodes).join(prepared.sizes, "graph_id")
+        state = R._resident(R.start_state(prepared, graphs))
+        held = R._held_by_dangling(state).cache()
+        new = R._advance(prepared.matrix, state, graphs.cache(), held, 2)
+        new.count()
+        plan = new._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+        prepared.release()
+    shuffles = [line for line in plan.split("\n") if " Exchange " in line]
+    assert len([line for line in shuffles if "graph_id" in line and ", id" in line]) == 1, plan
+
+
+def test_only_the_asked_graphs_are_prepared(spark, monkeypatch):
+    nodes = spark.createDataFrame([(g, i) for g in (1, 2) for i in range(4)], "graph_id bigint, id bigint")
+    cells = spark.createDataFrame(CELLS + [(2, *cell[1:]) for cell in CELLS], EDGE)
+    seen, prepare = [], R.prepare_graph
+    monkeypatch.setattr(R, "prepare_graph", lambda *given: seen.append(prepare(*given)) or seen[-1])
+    run = R.run_pagerank(cells, nodes, R.rank_params(nodes.where("graph_id = 2")))
+    assert {r.graph_id for r in run.ranks.collect()} == {2}
+    assert {r.graph_id for r in seen[0].nodes.collect()} == {2}
+    assert R.run_pagerank(cells, nodes, R.rank_params(nodes.limit(0))).ranks.count() == 0
