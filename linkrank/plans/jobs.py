@@ -17,13 +17,17 @@ from pyspark.sql import functions as F
 from ..operators import blocks as B
 from ..operators import components as CC
 from ..operators import edges as E
+from ..operators import history as HI
 from ..operators import hubs as H
 from ..operators import matrix as M
+from ..operators import neighbours as N
+from ..operators import numbering as NU
 from ..operators import positions as P
 from ..operators import ranking as R
 from ..operators import reports as RP
 from ..operators import updates as U
 from ..operators import vector as V
+from ..operators.matrix_product import sparse_product
 from ..session import ScratchTables, new_run_dir
 from ..functions.parsing import MALFORMED, NON_FINITE
 from ..sources.tables import Tables, table_path
@@ -193,6 +197,14 @@ def connected_components(spark, tables_dir):
     return CC.connected_components(_edges(spark, tables_dir), _nodes_set(spark, tables_dir))
 
 
+def clustering(spark, tables_dir):
+    return N.clustering(_edges(spark, tables_dir), _nodes_set(spark, tables_dir))
+
+
+def core_numbers(spark, tables_dir):
+    return N.core_numbers(_edges(spark, tables_dir), _nodes_set(spark, tables_dir))
+
+
 def approx_distinct_endpoints(spark, tables_dir):
     return RP.approx_distinct_endpoints(_edges(spark, tables_dir))
 
@@ -228,6 +240,18 @@ def transition_matrix(spark, tables_dir):
     return M.transition_matrix(_edges(spark, tables_dir))
 
 
+def matrix_product(spark, tables_dir):
+    """Each graph's matrix times itself: weighted two-step links."""
+    edges = _edges(spark, tables_dir)
+    return sparse_product(edges, edges)
+
+
+def renumber_graph(spark, tables_dir):
+    """Edges between nodes numbered from 0; every node's number and id are written beside them."""
+    numbers = ScratchTables(spark, "renumbered").put(NU.number_nodes(_nodes_set(spark, tables_dir)), "mapping")
+    return NU.renumber_edges(_edges(spark, tables_dir), numbers)
+
+
 # ---- tiles --------------------------------------------------------------------------
 
 
@@ -499,6 +523,12 @@ def edges_as_of(spark, tables_dir):
     return U.edges_as_of(_edges(spark, tables_dir), t.cell_updates, _nodes_set(spark, tables_dir), AS_OF)
 
 
+def edge_history(spark, tables_dir):
+    """Every weight of every cell, from the loaded edges through all valid updates."""
+    valid = U.valid_updates(_t(spark, tables_dir).cell_updates, _nodes_set(spark, tables_dir))
+    return HI.edge_history(_edges(spark, tables_dir), valid)
+
+
 def pagerank_after_updates(spark, tables_dir):
     """Re-rank the graphs touched by valid updates on the merged edge table."""
     t = _t(spark, tables_dir)
