@@ -50,6 +50,10 @@ RULES = (
 )
 
 
+# Matches that are gathered at a time.
+BLOCK = 256
+
+
 def candidate_rules(docs: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
     """``doc`` and the ``kinds`` of rules whose trigram queries its texts satisfy."""
     queries = [(rule.kind, place, sorted(needed)) for rule in rules for place, needed in enumerate(sorted(trigram_query(rule.pattern), key=sorted)) if needed]
@@ -77,58 +81,61 @@ def _once(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def _in_blocks(items: Column) -> Column:
-    """An array cut into about as many runs as each run has items."""
+def _by_block(items: Column, made: Callable[[Column, Callable[[Column], Column]], Column]) -> Column:
+    """What ``made`` makes of the numbers of all blocks of ``BLOCK`` items and a function that cuts one out.
 
-    def cut(whole: Column) -> Column:
-        size = F.greatest(F.lit(1), F.ceil(F.sqrt(F.size(whole)))).cast("int")
-        starts = F.when(F.size(whole) > 0, F.sequence(F.lit(1), F.size(whole), size)).otherwise(F.array().cast("array<int>"))
-        return _once(size, lambda size: F.transform(starts, lambda start: F.slice(whole, start, size)))
-
-    return _once(items, cut)
+    The last block may be empty.
+    """
+    numbers = lambda whole: F.sequence(F.lit(0), F.floor(F.size(whole) / BLOCK).cast("int"))
+    return _once(items, lambda whole: made(numbers(whole), lambda number: F.slice(whole, number * BLOCK + 1, BLOCK)))
 
 
 def _running(items: Column, after: Callable[[Column, Column], Column], result: Callable[[Column, Column], Column], kind: str) -> Column:
     """``result(at, item)``, of type ``kind``, for each item, ``at`` being 0 at first and then ``after(at, item)``.
 
-    Adding to an array copies it, so results are gathered block by block: the work on n items
-    grows with n to the power of 1.5 and not with its square.
+    Adding to an array copies it, so results are gathered block by block.
     """
     none = F.array().cast(f"array<{kind}>")
-    block_of = lambda at, block: F.aggregate(
+    of_block = lambda at, block: F.aggregate(
         block,
         F.struct(at.alias("at"), none.alias("results")),
         lambda state, item: F.struct(after(state["at"], item).alias("at"), F.concat(state["results"], F.array(result(state["at"], item))).alias("results")),
     )
-    blocks = F.aggregate(
-        _in_blocks(items),
+    blocks = lambda numbers, block: F.aggregate(
+        numbers,
         F.array(F.struct(F.lit(0).alias("at"), none.alias("results"))),
-        lambda done, block: F.concat(done, F.array(block_of(F.element_at(done, -1)["at"], block))),
+        lambda done, number: F.concat(done, F.array(of_block(F.element_at(done, -1)["at"], block(number)))),
     )
-    return F.flatten(F.transform(blocks, lambda block: block["results"]))
+    return F.flatten(_by_block(items, blocks)["results"])
 
 
-def _spans(text: Column, rule: Rule, place: int) -> Column:
-    """Start, place of the rule, end and kind of the rule's matches, in code points.
+def _pieces(text: Column, rule: Rule, place: int) -> Column:
+    """The rule's matches: the length of what lies before each, its own, and whether it counts.
 
-    What lies between matches and the matches themselves, put in turn, give the positions.
+    A last piece without ``size`` stands for the rest of the text.
     """
     pattern = F.lit(rule.pattern)
-    pieces = F.zip_with(
-        F.split(text, rule.pattern, -1),
-        F.zip_with(F.regexp_extract_all(text, pattern, F.lit(0)), F.regexp_extract_all(text, pattern, F.lit(rule.group)), lambda whole, part: F.struct(F.length(whole).alias("size"), F.length(part).alias("part"))),
-        lambda between, match: F.struct(F.length(between).alias("gap"), F.coalesce(match["size"], F.lit(0)).alias("size"), match["part"].alias("part")),
+    matches = F.zip_with(
+        F.regexp_extract_all(text, pattern, F.lit(0)), F.regexp_extract_all(text, pattern, F.lit(rule.group)),
+        lambda whole, part: F.struct(F.length(whole).alias("size"), (F.length(part) >= rule.least).alias("counts")),
     )
+    return F.zip_with(
+        F.split(text, rule.pattern, -1), matches,
+        lambda between, match: F.struct(F.length(between).alias("gap"), match["size"].alias("size"), match["counts"].alias("counts"), F.lit(place).alias("place")),
+    )
+
+
+def _spans(pieces: Column, rules: tuple[Rule, ...]) -> Column:
+    """Start, place of the rule, end and kind of the matches that count, in code points."""
     found = _running(
         pieces,
-        lambda at, piece: at + piece["gap"] + piece["size"],
-        lambda at, piece: F.struct((at + piece["gap"]).alias("start"), (at + piece["gap"] + piece["size"]).alias("end"), piece["part"].alias("part")),
-        "struct<start:int,end:int,part:int>",
-    )
-    return F.transform(
-        F.filter(found, lambda match: match["part"] >= rule.least),
-        lambda match: F.struct(match["start"].alias("start"), F.lit(place).alias("place"), match["end"].alias("end"), F.lit(rule.kind).alias("kind")),
+        lambda at, piece: F.coalesce(at + piece["gap"] + piece["size"], F.lit(0)),
+        lambda at, piece: F.struct((at + piece["gap"]).alias("start"), piece["place"].alias("place"), (at + piece["gap"] + piece["size"]).alias("end"), piece["counts"].alias("counts")),
+        "struct<start:int,place:int,end:int,counts:boolean>",
     )
+    kinds = F.array(*[F.lit(rule.kind) for rule in rules])
+    named = lambda match: F.struct(match["start"].alias("start"), match["place"].alias("place"), match["end"].alias("end"), F.get(kinds, match["place"]).alias("kind"))
+    return F.transform(F.filter(found, lambda match: match["counts"]), named)
 
 
 def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -142,12 +149,12 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     number = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1))
     rows = docs.select(F.struct(*docs.columns).alias("row"), number.alias("doc"), F.coalesce("text", F.lit("")).alias("text"))
     kinds = candidate_rules(rows.select("doc", "text"), rules)
-    none = F.array().cast("array<struct<start:int,place:int,end:int,kind:string>>")
+    none = F.array().cast("array<struct<gap:int,size:int,counts:boolean,place:int>>")
     text, found = F.col("row.text"), []
     for place, rule in enumerate(rules):
         tried = F.lit(True) if trigram_query(rule.pattern) == ANYTHING else F.array_contains("kinds", rule.kind)
-        found.append(F.when(tried & text.rlike(rule.pattern), _spans(text, rule, place)).otherwise(none))
-    return rows.select("doc", "row").join(kinds, "doc", "left").select("row.*", F.array_sort(F.concat(*found)).alias("spans"))
+        found.append(F.when(tried & text.rlike(rule.pattern), _pieces(text, rule, place)).otherwise(none))
+    return rows.select("doc", "row").join(kinds, "doc", "left").select("row.*", F.array_sort(_spans(F.concat(*found), rules)).alias("spans"))
 
 
 def described(spans: Column) -> Column:
@@ -167,10 +174,11 @@ def redacted(text: Column, spans: Column, label: str = "[SECRET]") -> Column:
         lambda gap: gap["start"] <= gap["end"],
     )
     # A block of gaps first takes its part of the text, so that no gap is counted from the text's start.
+    start = lambda block: F.get(block, F.lit(0))["start"]
     within = lambda block: _once(
-        F.substring(text, block[0]["start"] + 1, F.element_at(block, -1)["end"] - block[0]["start"]),
-        lambda part: F.transform(block, lambda gap: F.substring(part, gap["start"] - block[0]["start"] + 1, gap["end"] - gap["start"])),
+        F.substring(text, start(block) + 1, F.try_element_at(block, F.lit(-1))["end"] - start(block)),
+        lambda part: F.transform(block, lambda gap: F.substring(part, gap["start"] - start(block) + 1, gap["end"] - gap["start"])),
     )
-    kept = F.flatten(F.transform(_in_blocks(gaps), within))
+    kept = F.flatten(_by_block(gaps, lambda numbers, block: F.transform(numbers, lambda number: _once(block(number), within))))
     rest = F.substring(text, F.array_max(F.transform(spans, lambda span: span["end"])) + 1, F.length(text))
     return F.when(F.size(spans) > 0, F.array_join(F.concat(kept, F.array(rest)), label)).otherwise(text)
