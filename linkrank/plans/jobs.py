@@ -24,6 +24,7 @@ from ..operators import neighbours as N
 from ..operators import numbering as NU
 from ..operators import positions as P
 from ..operators import ranking as R
+from ..operators import reach as RE
 from ..operators import reports as RP
 from ..operators import updates as U
 from ..operators import vector as V
@@ -205,6 +206,15 @@ def core_numbers(spark, tables_dir):
     return N.core_numbers(_edges(spark, tables_dir), _nodes_set(spark, tables_dir))
 
 
+def bow_tie(spark, tables_dir):
+    """Strongly connected groups, and what leads into and out of the largest one."""
+    return RE.bow_tie(_edges(spark, tables_dir), _nodes_set(spark, tables_dir))
+
+
+def harmonic_centrality(spark, tables_dir):
+    return RE.harmonic_centrality(_edges(spark, tables_dir), _nodes_set(spark, tables_dir))
+
+
 def approx_distinct_endpoints(spark, tables_dir):
     return RP.approx_distinct_endpoints(_edges(spark, tables_dir))
 
