@@ -1,4 +1,4 @@
-"""Streaming upserts into a versioned cell table.
+"""Streaming upserts into a cell table.
 
 A source table is read as a file stream; each micro-batch is merged into the current
 cell table in ``foreachBatch``.  Every cell carries the version that put it there
@@ -9,26 +9,32 @@ the greater version per cell, so:
 * replaying a batch, or a redelivered update, changes nothing (the merge is idempotent);
 * deletes are kept as tombstones, so an older upsert arriving later cannot revive a cell.
 
-Each batch writes a complete new version of the table (see :mod:`linkrank.streaming.versions`);
-readers and the next batch use the newest committed one.
-Together with the stream's checkpoint this gives restart without loss or double apply.
+A batch writes its own cells only (see :class:`VersionedCells`), so its cost follows its size and not
+that of the table.  Together with the stream's checkpoint this gives restart without loss or
+double apply.
 """
 
 from __future__ import annotations
 
+import json
+import time
+import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+from pyspark.sql.utils import AnalysisException
 
 from ..operators.edges import classify_lines, keep_known_endpoints
 from ..functions.parsing import MALFORMED, NON_FINITE, PARSED, UNKNOWN_ENDPOINT
 from ..operators.updates import classify_updates
 from ..session import reliable_checkpoint
 from ..sources.tables import SCHEMAS, table_path
-from .versions import Versions
 
 CELL_KEY = ["graph_id", "src", "dst"]
+# A run holds the batches from ``first`` to ``last``.
+RUN = "first long, last long, at long, folder string, rows long, schema string"
 
 
 def stream_table(spark: SparkSession, root: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -48,27 +54,78 @@ def stream_table(spark: SparkSession, root: str, name: str, files_per_batch: int
     return reader.parquet(path)
 
 
-class VersionedCells(Versions):
-    """Cell table ``graph_id, src, dst, weight, deleted, version...`` with committed versions."""
+class VersionedCells:
+    """Cell table ``graph_id, src, dst, weight, deleted, version...``, kept as runs of merged batches.
+
+    A batch is a run of its own at first.  It is then merged with the runs before it for as long as
+    these hold no more rows than it has by then.  Every run thus holds more rows than all later
+    ones together: there are few of them, and a row is rewritten only as often as the table doubles.
+    Readers take the row of greatest version of each cell among all runs.
+
+    A run counts once a commit row names its folder; rows are only ever added, so readers keep what
+    they see, and a stop leaves nothing half done.
+    """
 
     def __init__(self, spark: SparkSession, table_dir: str, version_cols: list[str]):
-        super().__init__(spark, table_dir)
+        self.spark = spark
+        self.table_dir = table_dir
         self.version_cols = version_cols
 
-    def merge(self, incoming: DataFrame, version: int) -> None:
-        """Keep, per cell, the row with the greatest version among current and incoming."""
-        cur = self.latest()
-        both = incoming if cur is None else cur.unionByName(incoming)
-        cols = [c for c in both.columns if c not in CELL_KEY]
-        order = F.struct(*self.version_cols)
-        merged = both.groupBy(*CELL_KEY).agg(
-            F.max_by(F.struct(*cols), order).alias("_w")
-        ).select(*CELL_KEY, *[F.col(f"_w.{c}").alias(c) for c in cols])
-        self.commit(merged, version)
+    def runs(self, before: int | None = None) -> list[Row]:
+        """Committed runs that together hold each batch (numbered below ``before``) once, newest first."""
+        try:
+            commits = self.spark.read.schema(RUN).parquet(f"{self.table_dir}/_commits").collect()
+        except AnalysisException:
+            return []
+        found = []
+        for run in sorted(commits, key=lambda run: (-run.last, run.first, -run.at)):
+            if before is None or run.last < before:
+                found.append(run)
+                before = run.first
+        return found
+
+    def merge(self, incoming: DataFrame, batch: int) -> None:
+        """Add the cells of a batch.  A batch repeated after a stop takes the place of its first try."""
+        earlier = self.runs(before=batch)
+        merged = [self._commit(incoming, batch, batch)]
+        rows = merged[0].rows
+        for run in earlier:
+            if run.rows > rows:
+                break
+            merged.append(run)
+            rows += run.rows
+        if len(merged) > 1:
+            self._commit(self._newest(merged), merged[-1].first, batch)
+
+    def latest(self) -> DataFrame | None:
+        """The row of greatest version of every cell, None before the first batch."""
+        runs = self.runs()
+        return self._newest(runs) if runs else None
+
+    def _commit(self, cells: DataFrame, first: int, last: int) -> Row:
+        folder = f"run-{uuid.uuid4().hex}"
+        cells.write.parquet(f"{self.table_dir}/{folder}")
+        rows = self.spark.read.schema(cells.schema).parquet(f"{self.table_dir}/{folder}").count()
+        run = self.spark.createDataFrame([(first, last, time.time_ns(), folder, rows, cells.schema.json())], RUN)
+        run.coalesce(1).write.mode("append").parquet(f"{self.table_dir}/_commits")
+        return run.first()
+
+    def _newest(self, runs: list[Row]) -> DataFrame:
+        cells = None
+        for run in runs:
+            rows = self.spark.read.schema(StructType.fromJson(json.loads(run.schema))).parquet(f"{self.table_dir}/{run.folder}")
+            cells = rows if cells is None else cells.unionByName(rows)
+        if len(runs) == 1:
+            return cells
+        cols = [c for c in cells.columns if c not in CELL_KEY]
+        newest = F.max_by(F.struct(*cols), F.struct(*self.version_cols))
+        return cells.groupBy(*CELL_KEY).agg(newest.alias("_w")).select(*CELL_KEY, *[F.col(f"_w.{c}").alias(c) for c in cols])
 
     def live_edges(self) -> DataFrame:
-        cur = self.latest()
-        return cur.where(~F.col("deleted")).select(*CELL_KEY, "weight")
+        latest = self.latest()
+        if latest is None:
+            return self.spark.createDataFrame([], "graph_id long, src long, dst long, weight double")
+        return latest.where(~F.col("deleted")).select(*CELL_KEY, "weight")
 
 
 def _run_stream(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str) -> None:
@@ -123,7 +180,7 @@ def seed_update_table(table: VersionedCells, edges: DataFrame) -> None:
             F.lit(None).cast("timestamp_ntz").alias("event_time"),
             F.lit(None).cast("bigint").alias("update_id"),
         )
-        table.commit(seeded, -1)
+        table.merge(seeded, -1)
 
 
 def batch_update_winners(batch: DataFrame, nodes_set: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -7,7 +7,7 @@ import pytest
 from linkrank.operators import edges as E
 from linkrank.operators import updates as U
 from linkrank.sources.tables import read_table
-from linkrank.streaming.cells import stream_cell_updates, stream_edge_lines
+from linkrank.streaming.cells import VersionedCells, stream_cell_updates, stream_edge_lines
 from linkrank.streaming.refresh import stream_rank_refresh
 
 
@@ -49,6 +49,25 @@ def test_updates_in_many_batches_equal_the_batch_merge(spark, tables_dir, base,
     assert _rows(again.live_edges()) == want
 
 
+def test_batches_write_their_own_cells_and_may_be_repeated(spark, tmp_path):
+    cell = "graph_id long, src long, dst long, weight double, deleted boolean, at long"
+    table = VersionedCells(spark, str(tmp_path / "cells"), ["at"])
+    assert table.latest() is None
+    table.merge(spark.createDataFrame([(1, 0, i, 0.0, False, 0) for i in range(50)], cell), -1)
+    want = {i: (0.0, False, 0) for i in range(50)}
+    # The third batch is late, and the last one is merged twice, as after a stop.
+    batches = [[(3, 1.0, False, 5), (60, 1.0, False, 5)], [(4, None, True, 7)], [(3, 2.0, False, 4), (4, 2.0, False, 6)], [(5, 3.0, False, 8)]]
+    for n, batch in [*enumerate(batches), (3, batches[3])]:
+        table.merge(spark.createDataFrame([(1, 0, *row) for row in batch], cell), n)
+        for dst, *row in batch:
+            want[dst] = max(want.get(dst, (None, None, -1)), tuple(row), key=lambda r: r[2])
+        assert {r.dst: (r.weight, r.deleted, r.at) for r in table.latest().collect()} == want
+        assert table.runs()[-1].rows == 50
+    assert [r.last for r in table.runs()][0] == 3 and table.live_edges().count() == 50
+    table.merge(spark.createDataFrame([(1, 1, i, 0.0, False, 9) for i in range(60)], cell), 4)
+    assert [(r.first, r.last, r.rows) for r in table.runs()] == [(-1, 4, 111)]
+
+
 def test_edge_lines_in_many_batches_equal_the_batch_ingest(spark, tables_dir, base, tmp_path):
     nodes, edges = base
     root = str(tmp_path / "lines")
