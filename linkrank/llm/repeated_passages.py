@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from linkrank.llm.tables import original_id
 from linkrank.llm.window_repeats import MARK_ROWS, WINDOW_ROWS, as_table, covered, settle_between_shards, settle_shard, sharded_documents, sliced, split_copies
 from linkrank.llm.word_hashes import mixed, sequence_hashes, smallest_in_windows, words_of
-from linkrank.session import shuffle_partitions
 
 # Words of a phrase.
 PHRASE = 6
@@ -66,8 +65,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, shard_bytes: int
     that share a ``doc_id`` count as documents in the order of a hash of their texts, and a row
     that repeats another whole row gets the same result.  An empty table gives no rows.
     """
-    sharded = sharded_documents(docs, shard_bytes)
-    parts = shuffle_partitions(docs.sparkSession)
+    sharded, parts = sharded_documents(docs, shard_bytes)
 
     def chosen_phrases(documents: pa.Table) -> pa.Table:
         new, _ = split_copies(documents)

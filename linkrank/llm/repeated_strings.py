@@ -21,7 +21,6 @@ from linkrank.llm.suffix_runs import front_coded, merged
 from linkrank.llm.tables import original_id
 from linkrank.llm.window_repeats import MARK_ROWS, WINDOW_ROWS, as_table, covered, settle_between_shards, settle_shard, sharded_documents, sliced, split_copies
 from linkrank.llm.word_hashes import ODD, mixed, smallest_in_windows, stretch_hashes
-from linkrank.session import shuffle_partitions
 
 # Bytes of a sampled suffix that are sorted.
 SAMPLE = 32
@@ -73,8 +72,7 @@ def remove_repeated_strings(docs: DataFrame, size: int = 100, shard_bytes: int =
     that share a ``doc_id`` count as documents in the order of a hash of their texts, and a row
     that repeats another whole row gets the same result.  An empty table gives no rows.
     """
-    sharded = sharded_documents(docs, shard_bytes)
-    parts = shuffle_partitions(docs.sparkSession)
+    sharded, parts = sharded_documents(docs, shard_bytes)
 
     def sorted_runs(documents: pa.Table) -> pa.Table:
         new, _ = split_copies(documents)

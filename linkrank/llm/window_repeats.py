@@ -17,6 +17,10 @@ from pyspark.sql import functions as F
 from linkrank.llm.components import spread_join
 from linkrank.llm.packed import text_slices
 from linkrank.llm.tables import keyed_documents
+from linkrank.session import shuffle_partitions
+
+# A group in which windows of different shards meet gets those of so many shards' worth of text at most, on average.
+SHARDS_PER_PART = 4
 
 # Windows to remove: ``n`` of them that start one after the other.
 MARKS = ["shard", "doc", "twin", "start", "n"]
@@ -25,8 +29,9 @@ MARK_ROWS = "shard long, doc long, twin long, start long, n long"
 WINDOW_ROWS = "shard long, part long, doc long, twin long, start long, n long, bytes binary"
 
 
-def sharded_documents(docs: DataFrame, shard_bytes: int) -> DataFrame:
-    """``shard, doc, twin, text`` of all documents, dealt to shards of about equal size.
+def sharded_documents(docs: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]:
+    """``shard, doc, twin, text`` of all documents, dealt to shards of about equal size, and the
+    number of groups in which windows of different shards should meet, which grows with the text.
 
     Every document whose whole text comes earlier has a second row, with a null text: all its
     windows repeat, so nothing else needs to be found out about it.
@@ -37,7 +42,8 @@ def sharded_documents(docs: DataFrame, shard_bytes: int) -> DataFrame:
     same = sharded.select("shard", "doc", "twin", F.md5("text").alias("same"))
     groups = same.groupBy("same").agg(F.min(F.struct("doc", "twin")).alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
     later = spread_join(same, groups, ["same"], "doc").filter("struct(doc, twin) != first").distinct()
-    return sharded.union(later.select("shard", "doc", "twin", F.lit(None).cast("string")))
+    parts = max(shuffle_partitions(docs.sparkSession), size // (SHARDS_PER_PART * shard_bytes) + 1)
+    return sharded.union(later.select("shard", "doc", "twin", F.lit(None).cast("string"))), parts
 
 
 def split_copies(documents: pa.Table) -> tuple[pa.Table, pa.Table]:
