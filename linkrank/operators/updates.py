@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .edges import EDGE_COLUMNS
+from .edges import EDGE_COLUMNS, mark_known_endpoints
 
 BAD_OP = "bad_op"
 UNKNOWN_ENDPOINT = "unknown_endpoint"
@@ -30,21 +30,14 @@ def distinct_updates(updates: DataFrame) -> DataFrame:
 
 def classify_updates(updates: DataFrame, nodes_set: DataFrame) -> DataFrame:
     """Add ``op_norm`` and ``reason`` (null when valid) to distinct updates."""
-    src_ok = nodes_set.select("graph_id", F.col("id").alias("src"), F.lit(True).alias("_s"))
-    dst_ok = nodes_set.select("graph_id", F.col("id").alias("dst"), F.lit(True).alias("_d"))
     op = F.lower(F.trim(F.col("op")))
-    u = (
-        distinct_updates(updates)
-        .withColumn("op_norm", op)
-        .join(src_ok, ["graph_id", "src"], "left")
-        .join(dst_ok, ["graph_id", "dst"], "left")
-    )
+    u = mark_known_endpoints(distinct_updates(updates).withColumn("op_norm", op), nodes_set)
     reason = (
         F.when(~F.col("op_norm").isin("upsert", "delete") | F.col("op_norm").isNull(), F.lit(BAD_OP))
-        .when(F.col("_s").isNull() | F.col("_d").isNull(), F.lit(UNKNOWN_ENDPOINT))
+        .when(~F.col("known"), F.lit(UNKNOWN_ENDPOINT))
         .when((F.col("op_norm") == "upsert") & ~_finite(F.col("weight")), F.lit(MISSING_WEIGHT))
     )
-    return u.withColumn("reason", reason).drop("_s", "_d")
+    return u.withColumn("reason", reason).drop("known")
 
 
 def quarantine_cell_updates(updates: DataFrame, nodes_set: DataFrame) -> DataFrame:
