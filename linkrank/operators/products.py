@@ -29,18 +29,21 @@ class SpreadMatrix:
     hot: DataFrame | None = None
     salts: int = 1
 
-    def product(self, x: DataFrame) -> DataFrame:
-        """``graph_id, id, value``: sums of ``weight * x(src)`` for every target, given ``x`` as such rows."""
-        sent = x.select("graph_id", F.col("id").alias("src"), F.col("value").alias("_x"))
+    def product(self, x: DataFrame, *vectors: str) -> DataFrame:
+        """``graph_id, id, value``: sums of ``weight * x(src)`` for every target, given ``x`` as such rows.
+
+        If ``x`` holds many vectors, told apart by the columns ``vectors``, so does the product.
+        """
+        sent = x.select("graph_id", F.col("id").alias("src"), *vectors, F.col("value").alias("_x"))
         keys = ["graph_id", "src"]
         if self.hot is not None:
             hot = F.broadcast(self.hot.withColumn("_hot", F.lit(True)))
             salts = F.expr(f"explode(if(_hot, sequence(0, {self.salts - 1}), array(0)))")
-            sent = sent.join(hot, keys, "left").select(*keys, "_x", salts.alias("salt"))
+            sent = sent.join(hot, keys, "left").select(*keys, *vectors, "_x", salts.alias("salt"))
             keys = [*keys, "salt"]
         return (
             self.cells.join(sent.hint("shuffle_hash"), keys)
-            .groupBy("graph_id", F.col("dst").alias("id"))
+            .groupBy("graph_id", F.col("dst").alias("id"), *vectors)
             .agg(F.expr("sum(weight * _x)").alias("value"))
         )
 

@@ -25,6 +25,7 @@ from ..operators import numbering as NU
 from ..operators import positions as P
 from ..operators import ranking as R
 from ..operators import reach as RE
+from ..operators import related as RL
 from ..operators import reports as RP
 from ..operators import updates as U
 from ..operators import vector as V
@@ -50,7 +51,7 @@ CONSTANT = 1.0
 VECTOR_BLOCK = 64
 # Tolerance used when a job must land within 1e-5 (L1) of the fixed point: stopping at
 # residual r bounds the error by r * a / (1 - a), about 5.7 r for a = 0.85.
-REFRESH_TOL = 1e-7
+REFRESH_TOL = 1e-6
 
 _MEMO: dict[tuple, object] = {}
 
@@ -215,6 +216,11 @@ def harmonic_centrality(spark, tables_dir):
     return RE.harmonic_centrality(_edges(spark, tables_dir), _nodes_set(spark, tables_dir))
 
 
+def related_nodes(spark, tables_dir):
+    """For every node, the others that matter most to walks that restart there."""
+    return RL.related_nodes(_edges(spark, tables_dir))
+
+
 def approx_distinct_endpoints(spark, tables_dir):
     return RP.approx_distinct_endpoints(_edges(spark, tables_dir))
 

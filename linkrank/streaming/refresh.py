@@ -22,7 +22,7 @@ def stream_rank_refresh(
     edges: DataFrame,
     nodes_set: DataFrame,
     out_dir: str,
-    tol: float = 1e-7,
+    tol: float = 1e-6,
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Run the refresh stream to the end of the feed; returns the latest ranks."""
