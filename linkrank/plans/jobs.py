@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import blocks as B
+from ..operators import communities as CM
 from ..operators import components as CC
 from ..operators import edges as E
 from ..operators import history as HI
@@ -216,6 +217,10 @@ def harmonic_centrality(spark, tables_dir):
     return RE.harmonic_centrality(_edges(spark, tables_dir), _nodes_set(spark, tables_dir))
 
 
+def communities(spark, tables_dir):
+    return CM.communities(_edges(spark, tables_dir), _nodes_set(spark, tables_dir))
+
+
 def related_nodes(spark, tables_dir):
     """For every node, the others that matter most to walks that restart there."""
     return RL.related_nodes(_edges(spark, tables_dir))
