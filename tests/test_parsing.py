@@ -1,6 +1,9 @@
 """Edge-line classification and the ingest's last-wins and endpoint rules."""
 
+from pyspark.sql import functions as F
+
 from linkrank.operators import edges as E
+from linkrank.session import ScratchTables
 
 
 def _lines(spark, values, graph_id=1, path="/in/a.txt"):
@@ -54,3 +57,11 @@ def test_last_line_in_file_order_wins_and_unknown_endpoints(spark):
     rep = result.report.collect()[0]
     assert (rep.lines, rep.parsed, rep.cells, rep.overwritten, rep.unknown_endpoint) == (6, 5, 2, 3, 1)
     assert rep.lines == rep.comments + rep.blanks + rep.malformed + rep.non_finite + rep.unknown_endpoint + rep.parsed
+
+
+def test_lines_stay_in_place_when_endpoints_are_checked(spark):
+    lines = spark.range(50).selectExpr("1L as graph_id", "'a' as file_path", "id as line_no", "concat(id, ',', id + 1, ',1') as value")
+    nodes = spark.range(50).select(F.lit(1).cast("bigint").alias("graph_id"), F.col("id").alias("node_id"))
+    found = E.ingest_edge_lines(lines, nodes, ScratchTables(spark, "lines").put)
+    assert [(r.line_no, r.reason) for r in found.quarantine.collect()] == [(49, "unknown_endpoint")]
+    assert "hashpartitioning" not in found.quarantine._jdf.queryExecution().executedPlan().toString()
