@@ -3,6 +3,9 @@
 import pytest
 
 from linkrank.operators import ranking as R
+from linkrank.operators import whole_graphs as W
+from linkrank.operators.hubs import hubs_and_authorities
+from linkrank.operators.neighbours import core_numbers
 
 NODES = "graph_id bigint, id bigint"
 CELLS = [(1, i, (i * i + 1) % 30, 1.0 + i % 3) for i in range(25)] + [(2, 0, 1, 2.0), (2, 1, 0, -1.0), (2, 1, 2, 0.0)]
@@ -23,7 +26,7 @@ def _found(run):
 def test_whole_and_spread_graphs_agree(graphs, monkeypatch):
     params = R.rank_params(graphs[1], tol=1e-3)
     whole = _found(R.run_pagerank(*graphs, params, keep_snapshots=True))
-    monkeypatch.setattr(R, "WHOLE_GRAPH", 10)  # graph 1 is above it, the others are not
+    monkeypatch.setattr(W, "WHOLE_GRAPH", 10)  # graph 1 is above it, the others are not
     mixed = _found(R.run_pagerank(*graphs, params, keep_snapshots=True))
     for one, other in zip(whole, mixed):
         assert one.keys() == other.keys()
@@ -40,3 +43,12 @@ def test_many_steps_take_few_jobs(spark, graphs):
         context.setLocalProperty("spark.jobGroup.id", None)
     assert run.steps == 100 and run.trace.count() == 300
     assert jobs < 100
+
+
+@pytest.mark.parametrize("scores", [core_numbers, hubs_and_authorities])
+def test_node_scores_of_whole_and_spread_graphs_agree(graphs, monkeypatch, scores):
+    whole = {(r.graph_id, r.id): tuple(r)[2:] for r in scores(*graphs).collect()}
+    monkeypatch.setattr(W, "WHOLE_GRAPH", 8)
+    mixed = {(r.graph_id, r.id): tuple(r)[2:] for r in scores(*graphs).collect()}
+    assert whole.keys() == mixed.keys()
+    assert [whole[k] for k in whole] == [pytest.approx(mixed[k], abs=1e-12) for k in whole]
