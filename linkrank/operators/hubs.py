@@ -2,12 +2,15 @@
 
 With ``u(i, j) = |w(i, j)|``, a step sets ``authority(j) = sum_i u(i, j) hub(i)`` and then
 ``hub(i) = sum_j u(i, j) authority(j)``, each divided by its total in the graph.  Scaling a
-vector scales all that follows, so the division waits until the next check of convergence,
-and the steps up to it run as one plan.
+vector scales all that follows, so for graphs that are spread over all tasks the division waits
+until the next check of convergence, and the steps up to it run as one plan.  Graphs of up to
+``WHOLE_GRAPH`` nodes and cells are taken whole, each by one task.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +19,9 @@ from ..session import ScratchTables, join_per_graph
 from .matrix import transpose
 from .products import spread_matrix
 from .ranking import CHECK_EVERY, MAX_ITER, TOL
+from .whole_graphs import by_size
 
+SCORED = "graph_id bigint, id bigint, hub double, authority double, iterations int"
 SCORES = ["authority", "hub", "authority_before", "hub_before"]
 
 
@@ -29,6 +34,23 @@ def _side_by_side(vectors: dict[str, DataFrame]) -> DataFrame:
     return rows.groupBy("graph_id", "id").agg(*[F.sum(n).alias(n) for n in vectors])
 
 
+def _scored(nodes: pa.Table, cells: pa.Table, max_iter: int, tol: float, check_every: int) -> pa.Table:
+    """Scores of a whole graph."""
+    ids = np.sort(nodes["id"].to_numpy())
+    src, dst = (np.searchsorted(ids, cells[end].to_numpy()) for end in ("src", "dst"))
+    weight = cells["weight"].to_numpy() / cells["weight"].to_numpy().max()
+    hub, authority, step, change = np.full(len(ids), 1 / len(ids)), np.zeros(len(ids)), 0, np.inf
+    while step < max_iter and not (step % check_every == 0 and change < tol):
+        step, before = step + 1, (hub, authority)
+        authority = np.bincount(dst, weight * hub[src], len(ids))
+        authority /= authority.sum()
+        hub = np.bincount(src, weight * authority[dst], len(ids))
+        hub /= hub.sum()
+        change = np.abs(hub - before[0]).sum() + np.abs(authority - before[1]).sum()
+    steps = pa.array(np.full(len(ids), step, np.int32))
+    return pa.table({"graph_id": pa.repeat(nodes["graph_id"][0], len(ids)), "id": ids, "hub": hub, "authority": authority, "iterations": steps})
+
+
 def hubs_and_authorities(
     edges: DataFrame, nodes_set: DataFrame, *, max_iter: int = MAX_ITER, tol: float = TOL, check_every: int = CHECK_EVERY
 ) -> DataFrame:
@@ -39,6 +61,19 @@ def hubs_and_authorities(
     """
     scratch = ScratchTables(edges.sparkSession, "hubs")
     cells = edges.where("weight != 0").withColumn("weight", F.abs("weight"))
+    with_cells = scratch.put(cells.select("graph_id").distinct())
+    graph_count = with_cells.count()
+    nodes_set = join_per_graph(nodes_set, with_cells, graph_count, "left_semi")
+    whole, spread = by_size(scratch, nodes_set, cells)
+    nodes_of_whole, cells_of_whole = (join_per_graph(rows, whole, graph_count, "left_semi") for rows in (nodes_set, cells))
+    scores_of_whole = scratch.put(
+        nodes_of_whole.groupBy("graph_id")
+        .cogroup(cells_of_whole.groupBy("graph_id"))
+        .applyInArrow(lambda nodes, cells: _scored(nodes, cells, max_iter, tol, check_every), SCORED)
+    )
+    if spread.isEmpty():
+        return scores_of_whole
+    nodes_set, cells = (join_per_graph(rows, spread, graph_count, "left_semi") for rows in (nodes_set, cells))
     largest = scratch.put(cells.groupBy("graph_id").agg(F.max("weight").alias("_largest")))
     graph_count = active = largest.count()
     # Weights of at most 1 keep the undivided scores between two checks within range.
@@ -73,13 +108,12 @@ def hubs_and_authorities(
         hub = join_per_graph(scores.selectExpr("graph_id", "id", "hub as value"), running, graph_count, "left_semi")
     to_targets.release()
     to_sources.release()
-    if not finished:
-        return nodes_set.limit(0).select("graph_id", "id", F.lit(0.0).alias("hub"), F.lit(0.0).alias("authority"), F.lit(0).alias("iterations"))
     found = finished[0]
     for more in finished[1:]:
         found = found.unionByName(more)
     stops = found.groupBy("graph_id").agg(F.max("iterations").alias("iterations"))
     nodes = join_per_graph(nodes_set, stops, graph_count)
-    return nodes.join(found.drop("iterations"), ["graph_id", "id"], "left").selectExpr(
+    scores = nodes.join(found.drop("iterations"), ["graph_id", "id"], "left").selectExpr(
         "graph_id", "id", "coalesce(hub, 0D) as hub", "coalesce(authority, 0D) as authority", "iterations"
     )
+    return scores.unionByName(scores_of_whole)
