@@ -3,9 +3,12 @@
 import random
 from collections import defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from linkrank import session
+from linkrank.operators import local_reach, whole_graphs
 from linkrank.operators.reach import bow_tie, harmonic_centrality
 
 EDGE = "graph_id bigint, src bigint, dst bigint, weight double"
@@ -74,3 +77,35 @@ def test_graphs_without_cells(tables):
     alone = nodes.where("graph_id = 4")
     assert {tuple(r) for r in bow_tie(edges.limit(0), alone).collect()} == {(4, i, i, 1, "other" if i else "core") for i in range(3)}
     assert {tuple(r) for r in harmonic_centrality(edges.limit(0), alone).collect()} == {(4, i, 0.0) for i in range(3)}
+
+
+def test_large_graphs_are_spread(tables, monkeypatch):
+    whole = {tuple(r) for r in harmonic_centrality(*tables).collect()}
+    monkeypatch.setattr(whole_graphs, "WHOLE_GRAPH", 125)  # only graph 1 is above it
+    spread = {(r.graph_id, r.id): r.harmonic for r in harmonic_centrality(*tables).collect()}
+    assert spread == pytest.approx({(g, i): value for g, i, value in whole})
+
+
+def test_steps_along_a_long_chain_need_no_jobs_of_their_own(spark):
+    chain = spark.range(1500).selectExpr("1L as graph_id", "id as src", "id + 1 as dst", "1D as weight")
+    nodes = spark.range(1501).selectExpr("1L as graph_id", "id")
+    want, total = {0: 0.0}, 0.0
+    for i in range(1, 1501):
+        total += 1 / i
+        want[i] = total
+    assert {r.id: r.harmonic for r in harmonic_centrality(chain, nodes).collect()} == pytest.approx(want)
+
+
+def test_scores_from_a_sample_are_close():
+    """A well linked half, chains that lead into it, and pairs of nodes apart from both."""
+    draw, count = np.random.default_rng(3), 6000
+    src = np.concatenate([draw.integers(0, count // 2, 3 * count), np.arange(count // 2, count, 3), np.arange(count // 2 + 1, count, 3)])
+    dst = np.concatenate([draw.integers(0, count // 2, 3 * count), np.arange(0, count // 2, 3), np.arange(count // 2 + 2, count, 3)])
+    nodes, cells = pa.table({"graph_id": np.ones(count, np.int64), "id": np.arange(count)}), pa.table({"src": src, "dst": dst})
+    exact = local_reach.harmonic_of(nodes, cells)["harmonic"].to_numpy()
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(local_reach, "SAMPLE", 2000)
+        patch.setattr(local_reach, "ENOUGH", 1000)
+        sampled = local_reach.harmonic_of(nodes, cells)["harmonic"].to_numpy()
+    assert not np.array_equal(sampled, exact)
+    assert sampled == pytest.approx(exact, rel=0.1)
