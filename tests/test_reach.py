@@ -80,15 +80,18 @@ def test_graphs_without_cells(tables):
 
 
 def test_large_graphs_are_spread(tables, monkeypatch):
-    whole = {tuple(r) for r in harmonic_centrality(*tables).collect()}
+    whole = [{tuple(r) for r in job(*tables).collect()} for job in (bow_tie, harmonic_centrality)]
     monkeypatch.setattr(whole_graphs, "WHOLE_GRAPH", 125)  # only graph 1 is above it
+    assert {tuple(r) for r in bow_tie(*tables).collect()} == whole[0]
     spread = {(r.graph_id, r.id): r.harmonic for r in harmonic_centrality(*tables).collect()}
-    assert spread == pytest.approx({(g, i): value for g, i, value in whole})
+    assert spread == pytest.approx({(g, i): value for g, i, value in whole[1]})
 
 
 def test_steps_along_a_long_chain_need_no_jobs_of_their_own(spark):
     chain = spark.range(1500).selectExpr("1L as graph_id", "id as src", "id + 1 as dst", "1D as weight")
     nodes = spark.range(1501).selectExpr("1L as graph_id", "id")
+    regions = {tuple(r) for r in bow_tie(chain, nodes).collect()}
+    assert regions == {(1, i, i, 1, "out" if i else "core") for i in range(1501)}
     want, total = {0: 0.0}, 0.0
     for i in range(1, 1501):
         total += 1 / i
