@@ -6,6 +6,7 @@ from linkrank.operators import ranking as R
 from linkrank.operators import whole_graphs as W
 from linkrank.operators.hubs import hubs_and_authorities
 from linkrank.operators.neighbours import core_numbers
+from linkrank.operators.related import related_nodes
 
 NODES = "graph_id bigint, id bigint"
 CELLS = [(1, i, (i * i + 1) % 30, 1.0 + i % 3) for i in range(25)] + [(2, 0, 1, 2.0), (2, 1, 0, -1.0), (2, 1, 2, 0.0)]
@@ -52,3 +53,15 @@ def test_node_scores_of_whole_and_spread_graphs_agree(graphs, monkeypatch, score
     mixed = {(r.graph_id, r.id): tuple(r)[2:] for r in scores(*graphs).collect()}
     assert whole.keys() == mixed.keys()
     assert [whole[k] for k in whole] == [pytest.approx(mixed[k], abs=1e-12) for k in whole]
+
+
+def test_related_nodes_of_whole_and_spread_graphs_agree(graphs, monkeypatch):
+    def found():
+        return {(r.graph_id, r.seed, r.id): r.relevance for r in related_nodes(graphs[0], slack=1e-6).collect()}
+
+    whole = found()
+    monkeypatch.setattr("linkrank.operators.related.SHARE_CELLS", 4)
+    monkeypatch.setattr("linkrank.operators.related.CLAIMS", 50)
+    assert found() == pytest.approx(whole)
+    monkeypatch.setattr(W, "WHOLE_GRAPH", 10)
+    assert found() == pytest.approx(whole, abs=1e-5)
