@@ -4,6 +4,7 @@ import pytest
 
 from linkrank.operators import ranking as R
 from linkrank.operators import whole_graphs as W
+from linkrank.operators.components import connected_components
 from linkrank.operators.hubs import hubs_and_authorities
 from linkrank.operators.neighbours import core_numbers
 from linkrank.operators.related import related_nodes
@@ -55,6 +56,13 @@ def test_node_scores_of_whole_and_spread_graphs_agree(graphs, monkeypatch, score
     assert [whole[k] for k in whole] == [pytest.approx(mixed[k], abs=1e-12) for k in whole]
 
 
+@pytest.mark.parametrize("job", [connected_components])
+def test_structure_of_whole_and_spread_graphs_agrees(graphs, monkeypatch, job):
+    whole = {tuple(r) for r in job(*graphs).collect()}
+    monkeypatch.setattr(W, "WHOLE_GRAPH", 10)
+    assert {tuple(r) for r in job(*graphs).collect()} == whole
+
+
 def test_related_nodes_of_whole_and_spread_graphs_agree(graphs, monkeypatch):
     def found():
         return {(r.graph_id, r.seed, r.id): r.relevance for r in related_nodes(graphs[0], slack=1e-6).collect()}
@@ -65,3 +73,17 @@ def test_related_nodes_of_whole_and_spread_graphs_agree(graphs, monkeypatch):
     assert found() == pytest.approx(whole)
     monkeypatch.setattr(W, "WHOLE_GRAPH", 10)
     assert found() == pytest.approx(whole, abs=1e-5)
+
+
+def test_components_take_few_jobs(spark):
+    """A chain whose ids jump about."""
+    chain = spark.range(3000).selectExpr("1L as graph_id", "id * 7919 % 3001 as src", "(id + 1) * 7919 % 3001 as dst", "0D as weight")
+    context = spark.sparkContext
+    context.setJobGroup("components-of-a-chain", "")
+    try:
+        found = connected_components(chain, spark.range(3001).selectExpr("1L as graph_id", "id")).collect()
+        jobs = len(context.statusTracker().getJobIdsForGroup("components-of-a-chain"))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert {(r.component, r.size) for r in found} == {(0, 3001)}
+    assert jobs < 20
