@@ -6,7 +6,7 @@ from linkrank.operators import ranking as R
 from linkrank.operators import whole_graphs as W
 from linkrank.operators.components import connected_components
 from linkrank.operators.hubs import hubs_and_authorities
-from linkrank.operators.neighbours import core_numbers
+from linkrank.operators.neighbours import clustering, core_numbers
 from linkrank.operators.related import related_nodes
 
 NODES = "graph_id bigint, id bigint"
@@ -56,7 +56,7 @@ def test_node_scores_of_whole_and_spread_graphs_agree(graphs, monkeypatch, score
     assert [whole[k] for k in whole] == [pytest.approx(mixed[k], abs=1e-12) for k in whole]
 
 
-@pytest.mark.parametrize("job", [connected_components])
+@pytest.mark.parametrize("job", [connected_components, clustering])
 def test_structure_of_whole_and_spread_graphs_agrees(graphs, monkeypatch, job):
     whole = {tuple(r) for r in job(*graphs).collect()}
     monkeypatch.setattr(W, "WHOLE_GRAPH", 10)
