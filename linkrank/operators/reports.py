@@ -7,6 +7,8 @@ rounds: first within salted slices of each graph, then over the few survivors.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -130,11 +132,14 @@ def approx_rank_quantiles(ranks: DataFrame, quantiles=(0.5, 0.9, 0.99), accuracy
 
 
 def approx_distinct_endpoints(edges: DataFrame, rsd: float = 0.004) -> DataFrame:
-    """HyperLogLog++ estimate of distinct endpoints per graph (relative std. error ``rsd``)."""
-    ends = edges.select("graph_id", F.col("src").alias("id")).unionByName(
-        edges.select("graph_id", F.col("dst").alias("id"))
-    )
-    return ends.groupBy("graph_id").agg(F.approx_count_distinct("id", rsd).alias("endpoints"))
+    """Estimate of distinct endpoints per graph (relative std. error ``rsd`` at most).
+
+    The sketches grow with what they hold, so those of small graphs are small.
+    """
+    size = math.ceil(2 * math.log2(1.04 / rsd))
+    ends = edges.select("graph_id", F.explode(F.array("src", "dst")).alias("id"))
+    sketches = ends.groupBy("graph_id").agg(F.hll_sketch_agg("id", size).alias("_ids"))
+    return sketches.select("graph_id", F.hll_sketch_estimate("_ids").alias("endpoints"))
 
 
 def rank_aggregation(rankings: dict[str, DataFrame]) -> DataFrame:
