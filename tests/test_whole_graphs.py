@@ -47,6 +47,22 @@ def test_many_steps_take_few_jobs(spark, graphs):
     assert jobs < 100
 
 
+def test_rounds_leave_the_cells_in_place(graphs, monkeypatch):
+    plans, add = [], W.Rounds.add
+
+    def planned(rounds, rows, step):
+        if step:
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return add(rounds, rows, step)
+
+    monkeypatch.setattr(W.Rounds, "add", planned)
+    R.run_pagerank(*graphs, R.rank_params(graphs[1]), keep_snapshots=True)
+    assert plans
+    for plan in plans:
+        above_cells, _ = plan.split("InMemoryRelation", 1)
+        assert "Exchange" not in above_cells
+
+
 @pytest.mark.parametrize("scores", [core_numbers, hubs_and_authorities])
 def test_node_scores_of_whole_and_spread_graphs_agree(graphs, monkeypatch, scores):
     whole = {(r.graph_id, r.id): tuple(r)[2:] for r in scores(*graphs).collect()}
