@@ -65,3 +65,21 @@ def test_lines_stay_in_place_when_endpoints_are_checked(spark):
     found = E.ingest_edge_lines(lines, nodes, ScratchTables(spark, "lines").put)
     assert [(r.line_no, r.reason) for r in found.quarantine.collect()] == [(49, "unknown_endpoint")]
     assert "hashpartitioning" not in found.quarantine._jdf.queryExecution().executedPlan().toString()
+
+
+def test_ids_and_weights_in_unusual_forms(spark):
+    values = ["007,-0,1", "\t5 ,6,7", "5\r,6,7", "5.0,6,7", "1,2,1d", "1,2,1e999", "1,2,+INFINITY", "\x01// 1,2,3", "1,2", "1,2,3,4,5"]
+    assert _outcomes(spark, values) == [
+        ("parsed", 7, 0, 1.0),
+        ("parsed", 5, 6, 7.0),
+        *[("malformed", None, None, None)] * 4,
+        ("non_finite", None, None, None),
+        ("comment", None, None, None),
+        ("malformed", None, None, None),
+        ("parsed", 1, 2, 3.0),
+    ]
+
+
+def test_a_line_is_split_once(spark):
+    plan = E.parse_edges(_lines(spark, ["0,1,2"]))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == 1
