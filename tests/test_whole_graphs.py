@@ -7,6 +7,7 @@ from linkrank.operators import whole_graphs as W
 from linkrank.operators.components import connected_components
 from linkrank.operators.hubs import hubs_and_authorities
 from linkrank.operators.neighbours import clustering, core_numbers
+from linkrank.operators.numbering import number_nodes, renumber_edges
 from linkrank.operators.related import related_nodes
 
 NODES = "graph_id bigint, id bigint"
@@ -79,6 +80,19 @@ def test_structure_of_whole_and_spread_graphs_agrees(graphs, monkeypatch, job):
     assert {tuple(r) for r in job(*graphs).collect()} == whole
 
 
+def test_renumbered_cells_move_once(spark, graphs, monkeypatch):
+    """Ids 10 apart; a cell to no node drops out."""
+    nodes = graphs[1].selectExpr("graph_id", "id * 10 - 50 as id")
+    cells = graphs[0].selectExpr("graph_id", "src * 10 - 50 as src", "dst * 10 - 50 as dst", "weight")
+    cells = cells.unionByName(spark.createDataFrame([(2, -50, 3, 1.0), (4, 1, 1, 1.0)], cells.schema))
+    numbers = number_nodes(nodes)
+    whole = renumber_edges(cells, numbers)
+    assert "Join" not in whole._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, whole.collect())) == sorted(CELLS)
+    monkeypatch.setattr(W, "WHOLE_GRAPH", 10)
+    assert sorted(map(tuple, renumber_edges(cells, numbers).collect())) == sorted(CELLS)
+
+
 def test_related_nodes_of_whole_and_spread_graphs_agree(graphs, monkeypatch):
     def found():
         return {(r.graph_id, r.seed, r.id): r.relevance for r in related_nodes(graphs[0], slack=1e-6).collect()}
