@@ -117,3 +117,15 @@ def test_components_take_few_jobs(spark):
         context.setLocalProperty("spark.jobGroup.id", None)
     assert {(r.component, r.size) for r in found} == {(0, 3001)}
     assert jobs < 20
+
+
+def test_more_steps_take_no_more_jobs(spark, graphs):
+    context = spark.sparkContext
+
+    def jobs_of(steps):
+        context.setJobGroup(f"steps-{steps}", "ranking")
+        R.run_pagerank(*graphs, R.rank_params(graphs[1], max_iter=steps, tol=None)).ranks.collect()
+        context.setLocalProperty("spark.jobGroup.id", None)
+        return len(context.statusTracker().getJobIdsForGroup(f"steps-{steps}"))
+
+    assert jobs_of(60) == jobs_of(6) > 0
