@@ -132,3 +132,13 @@ def test_only_the_asked_graphs_are_prepared(spark, monkeypatch):
     assert {r.graph_id for r in run.ranks.collect()} == {2}
     assert {r.graph_id for r in seen[0].nodes.collect()} == {2}
     assert R.run_pagerank(cells, nodes, R.rank_params(nodes.limit(0))).ranks.count() == 0
+
+
+def test_steps_prepare_only_the_graphs_asked_for(spark, monkeypatch):
+    nodes = spark.createDataFrame([(g, i) for g in (1, 2) for i in range(3)], "graph_id long, id long")
+    edges = spark.createDataFrame([(1, 0, 1, 2.0), (2, 0, 1, 2.0), (2, 1, 2, 1.0)], EDGE)
+    monkeypatch.setattr(jobs, "_edges", lambda *_: edges)
+    monkeypatch.setattr(jobs, "_nodes_set", lambda *_: nodes)
+    prepared = jobs._prepared(spark, "", R.rank_params(nodes.where("graph_id = 2")))
+    assert {r.graph_id for r in prepared.nodes.collect()} == {2} and prepared.nodes.count() == 3
+    assert sorted((r.src, r.dst, r.weight) for r in prepared.matrix.cells.collect()) == [(0, 1, 1.0), (1, 2, 1.0)]
